@@ -13,10 +13,10 @@ PageRank iterates as a driver loop of DataFrame joins and aggregates:
   each iteration shuffles only the (sparse) rank vector, never the edges;
 * one aggregate per iteration yields the new ranks and, beside them, the ranks
   one and two iterations back, from which the convergence figures follow;
-* each iteration's ranks are persisted while its convergence figures are
-  collected (one job per iteration), and every ``checkpoint_every`` iterations
-  they are checkpointed to the session's checkpoint folder, which cuts the
-  lineage and bounds what a lost executor has to recompute.
+* each iteration's ranks are checkpointed to the session's checkpoint folder
+  (or persisted, when ``CHECKPOINT_EVERY`` is raised), which cuts the lineage
+  and lets a lost executor resume from the last iteration; the convergence
+  figures are then read from the materialised ranks.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ CONVERGENCE_LAG = 2
 SALT_EDGES = 50_000
 # Sources ranked together in one loop; more are processed in further batches.
 SOURCE_BATCH = 64
-# Iterations between reliable checkpoints of the rank vector.
-CHECKPOINT_EVERY = 10
+# Iterations between reliable checkpoints of the rank vector; steps in between are persisted.
+CHECKPOINT_EVERY = 1
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
