@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vesta.functions.text import clean_content
 from vesta.operators.tfidf import fit_idf, term_counts, vectorize, weigh
+from vesta.session import checkpoint_root
 
 # Score precision used when comparing candidates; ties then go to the lowest id.
 SCORE_DECIMALS = 9
@@ -58,13 +59,18 @@ class FaqIndex:
 def build_index(train: DataFrame, doc_idf_power: int = 2) -> FaqIndex:
     """Fit both term models and the stored question index on the training rows.
 
-    ``train`` holds the FAQ view columns plus ``question_processed``.
+    ``train`` holds the FAQ view columns plus ``question_processed``. The fitted
+    parts are materialised in the session's checkpoint folder, as a trained
+    model would be: every query served from the index then reads them instead
+    of re-running the cleaning, split and weighting.
     """
-    n_docs = train.select(F.count(F.lit(1))).scalar()
+    checkpoint_root(train.sparkSession)
+    train = train.checkpoint(eager=True)
+    n_docs = train.count()
     q_counts = term_counts(train, "faq_id", "question_processed")
-    question_idf = fit_idf(q_counts, n_docs)
-    answer_idf = fit_idf(term_counts(train, "faq_id", "answer"), n_docs)
-    postings = weigh(q_counts, question_idf, "faq_id", doc_idf_power)
+    question_idf = fit_idf(q_counts, n_docs).checkpoint(eager=True)
+    answer_idf = fit_idf(term_counts(train, "faq_id", "answer"), n_docs).checkpoint(eager=True)
+    postings = weigh(q_counts, question_idf, "faq_id", doc_idf_power).checkpoint(eager=True)
     return FaqIndex(train=train, question_idf=question_idf, answer_idf=answer_idf,
                     postings=postings, doc_idf_power=doc_idf_power)
 

@@ -118,24 +118,40 @@ class FaqWorkspace:
     @cached_property
     def voice(self) -> DataFrame:
         """Responses to spoken questions, one per distinct recording."""
-        ok = self.gated.filter(F.col("status") == "ok").select("recording_id", "question")
-        m = match_texts(self.index, ok, "recording_id", "question").rows
-        answered = answer_rows(
-            self.index,
-            m.join(ok.select("recording_id", F.col("question").alias("input_question")), "recording_id"),
-            "recording_id",
-        ).select("recording_id", "input_question", "matched_question", "answer", "link",
-                 F.col("score").alias("similarity_score"))
-        merged = merge_replies(answered, self.replies, "recording_id")
-        return (self.gated.join(merged, "recording_id", "left")
-                .select("recording_id", "status", "message", "route", "input_question", "matched_question",
-                        "answer", "link", "similarity_score"))
+        return respond_to_transcripts(self.index, self.gated, self.replies)
 
     @cached_property
     def evaluation(self) -> DataFrame:
         return judge_rows(self.index, self.holdout)
 
 
+def respond_to_transcripts(index: FaqIndex, gated: DataFrame, replies: DataFrame) -> DataFrame:
+    """Gate outcome, match, route and merged generator reply for each gated recording."""
+    ok = gated.filter(F.col("status") == "ok").select("recording_id", "question")
+    m = match_texts(index, ok, "recording_id", "question").rows
+    answered = answer_rows(
+        index,
+        m.join(ok.select("recording_id", F.col("question").alias("input_question")), "recording_id"),
+        "recording_id",
+    ).select("recording_id", "input_question", "matched_question", "answer", "link",
+             F.col("score").alias("similarity_score"))
+    merged = merge_replies(answered, replies, "recording_id")
+    return (gated.join(merged, "recording_id", "left")
+            .select("recording_id", "status", "message", "route", "input_question", "matched_question",
+                    "answer", "link", "similarity_score"))
+
+
+def answer_typed(index: FaqIndex, questions: DataFrame) -> DataFrame:
+    """Valid typed questions answered from the index, with their route."""
+    valid = validate(questions)
+    best = match_texts(index, valid.select("query_id", "text"), "query_id", "text").rows
+    rows = best.join(valid.select("query_id", F.col("text").alias("input_question")), "query_id")
+    return (answer_rows(index, rows, "query_id")
+            .select("query_id", "input_question", "faq_id", "matched_question", "answer", "link",
+                    F.col("score").alias("similarity_score"))
+            .withColumn("route", route("similarity_score")))
+
+
 # ---- reading, validating and cleaning the export ---------------------------------
 
 def faq_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
