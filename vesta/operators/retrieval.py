@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vesta.functions.text import clean_content
@@ -176,3 +176,42 @@ def answer_rows(index: FaqIndex, matches: DataFrame, key: str) -> DataFrame:
     """Attach the matched training row's raw question, answer and link."""
     faq = index.train.select("faq_id", F.col("question").alias("matched_question"), "answer", "link")
     return matches.join(faq, "faq_id", "left")
+
+
+def prune_postings(postings: DataFrame, max_dropped_norm: float) -> DataFrame:
+    """Drop each stored question's lightest postings while their weights' norm stays within the bound.
+
+    Weights are positive and vectors unit length, so by Cauchy-Schwarz the
+    dropped postings lower any query's score against that question by at most
+    ``max_dropped_norm``.
+    """
+    w = (Window.partitionBy("faq_id").orderBy("weight", "term")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (postings.withColumn("_sq", F.sum(F.col("weight") * F.col("weight")).over(w))
+            .filter(F.col("_sq") > F.lit(max_dropped_norm * max_dropped_norm))
+            .drop("_sq"))
+
+
+def approx_match_texts(index: FaqIndex, queries: DataFrame, key: str, text_col: str,
+                       max_loss: float) -> DataFrame:
+    """``(key, faq_id, score)``: a stored question scoring within ``max_loss`` of the best.
+
+    Candidates are ranked on pruned postings (fewer join pairs); the chosen
+    question's score is then recomputed exactly on the full postings, which is
+    never below its pruned score. Texts without a candidate take the smallest
+    training id with its exact score.
+    """
+    cleaned = queries.select(key, clean_content(text_col).alias("qtext"))
+    texts = cleaned.select("qtext").distinct()
+    qvec = vectorize(texts, "qtext", "qtext", index.question_idf, 1)
+    pruned = FaqIndex(train=index.train, question_idf=index.question_idf, answer_idf=index.answer_idf,
+                      postings=prune_postings(index.postings, max_loss), doc_idf_power=index.doc_idf_power,
+                      max_broadcast_postings=index.max_broadcast_postings, slice_rows=index.slice_rows)
+    chosen = (texts.join(top_match(cosine_scores(pruned, qvec, "qtext"), "qtext"), "qtext", "left")
+              .select("qtext", F.coalesce("faq_id", index.first_faq_id()).alias("faq_id")))
+    exact = (chosen.join(qvec, "qtext")
+             .join(index.postings.select("faq_id", "term", F.col("weight").alias("_dw")), ["faq_id", "term"])
+             .groupBy("qtext", "faq_id").agg(F.sum(F.col("weight") * F.col("_dw")).alias("score")))
+    per_text = (chosen.join(exact, ["qtext", "faq_id"], "left")
+                .select("qtext", "faq_id", F.coalesce("score", F.lit(0.0)).alias("score")))
+    return cleaned.join(per_text, "qtext").select(key, "faq_id", "score")

@@ -18,7 +18,8 @@ from vesta.operators.evaluation import pair_cosine, summarize, training_answer_v
 from vesta.operators.requests import transcript_gate as gate
 from vesta.operators.requests import transcript_outcome
 from vesta.operators.requests import valid_queries as validate
-from vesta.operators.retrieval import (FaqIndex, answer_rows, build_index, load_index, match_texts,
+from vesta.operators.retrieval import (FaqIndex, answer_rows, approx_match_texts, build_index, load_index,
+                                       match_texts,
                                        rescore_texts, save_index)
 from vesta.operators.routing import THRESHOLD, merge_replies, route
 from vesta.operators.split import holdout_split as split
@@ -225,6 +226,17 @@ def best_match(spark: SparkSession, folder: str) -> DataFrame:
     return FaqWorkspace(spark, folder).best.select("query_id", "faq_id", "score")
 
 
+# Allowed shortfall of the approximate match against the best score, less a margin for rounding.
+APPROX_MATCH_LOSS = 0.05 - 1e-6
+
+
+def approx_best_match(spark: SparkSession, folder: str) -> DataFrame:
+    """A near-best stored question per valid query, from pruned postings, with its exact score."""
+    ws = FaqWorkspace(spark, folder)
+    return approx_match_texts(ws.index, ws.valid.select("query_id", "text"), "query_id", "text",
+                              APPROX_MATCH_LOSS)
+
+
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid query with its matched question, answer, link and ranking score."""
     return FaqWorkspace(spark, folder).answers
