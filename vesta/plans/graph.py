@@ -149,3 +149,28 @@ def ppr_ranking_run(spark: SparkSession, folder: str) -> DataFrame:
             .select("source", counts.select("n_nodes").scalar().alias("n_nodes"),
                     counts.select("n_edges").scalar().alias("n_edges"), "iterations", "converged", "total_rank",
                     "top_nodes"))
+
+
+# Reference SQL for the link reports, over the input tables as views named
+# after them; the tests compare the Spark jobs with it.
+NODE_DEGREES_SQL = """
+WITH o AS (SELECT src AS node, count(*) AS out_degree, count(DISTINCT dst) AS distinct_out,
+                  count(*) FILTER (WHERE src = dst) AS self_loops FROM graph_edges GROUP BY src),
+     i AS (SELECT dst AS node, count(*) AS in_degree FROM graph_edges GROUP BY dst)
+SELECT coalesce(o.node, i.node) AS node, coalesce(out_degree, 0) AS out_degree,
+       coalesce(distinct_out, 0) AS distinct_out, coalesce(in_degree, 0) AS in_degree,
+       coalesce(self_loops, 0) AS self_loops
+FROM o FULL OUTER JOIN i ON o.node = i.node
+"""
+
+DANGLING_NODES_SQL = """
+SELECT dst AS node, count(*) AS in_degree FROM graph_edges
+WHERE dst NOT IN (SELECT src FROM graph_edges) GROUP BY dst
+"""
+
+GRAPH_NODES_SQL = """
+SELECT (SELECT count(*) FROM (SELECT src FROM graph_edges UNION SELECT dst FROM graph_edges)) AS n_nodes,
+       (SELECT count(*) FROM graph_edges) AS n_edges,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM graph_edges)) AS n_distinct_edges,
+       (SELECT count(*) FROM graph_edges WHERE src = dst) AS n_self_loops
+"""

@@ -127,3 +127,33 @@ def clip_recording_run(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("n_frames") >= pk.TARGET_FRAMES).alias("complete"),
                     F.coalesce("n_size_warnings", F.lit(0)).alias("n_size_warnings"),
                     F.coalesce("n_progress", F.lit(0)).alias("n_progress")))
+
+
+# Reference SQL for the packet reports, over the input tables as views named
+# after them; the tests compare the Spark jobs with it.
+SENDER_PACKET_SUMMARY_SQL = """
+SELECT sender, count(*) AS n_rows, count(DISTINCT recording_id) AS n_recordings,
+       sum(least(octet_length(payload), 8192)) AS n_bytes,
+       count(*) FILTER (WHERE least(octet_length(payload), 8192) <> 2048) AS n_odd,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM audio_packets GROUP BY sender
+"""
+
+RECORDING_SUMMARY_SQL = """
+WITH p AS (SELECT recording_id, seq, ts, sender, least(octet_length(payload), 8192) AS n FROM audio_packets),
+     per_seq AS (SELECT recording_id, seq, max(n) AS n FROM p GROUP BY recording_id, seq),
+     r AS (SELECT recording_id, count(*) AS n_rows, count(DISTINCT sender) AS n_senders,
+                  min(ts) AS first_ts, max(ts) AS last_ts FROM p GROUP BY recording_id),
+     s AS (SELECT recording_id, count(*) AS n_packets, min(seq) AS min_seq, max(seq) AS max_seq,
+                  sum(n) AS total_bytes FROM per_seq GROUP BY recording_id)
+SELECT recording_id, n_rows, n_packets, min_seq, max_seq, max_seq - min_seq + 1 - n_packets AS n_missing,
+       n_senders, first_ts, last_ts, total_bytes
+FROM r JOIN s USING (recording_id)
+"""
+
+PACKET_SEQ_GAPS_SQL = """
+SELECT recording_id, prev + 1 AS gap_start, seq - 1 AS gap_end, seq - prev - 1 AS gap_len
+FROM (SELECT recording_id, seq, lag(seq) OVER (PARTITION BY recording_id ORDER BY seq) AS prev
+      FROM (SELECT DISTINCT recording_id, seq FROM audio_packets))
+WHERE seq - prev > 1
+"""

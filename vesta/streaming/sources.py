@@ -4,17 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vesta.sources.tables import SCHEMAS
+from vesta.sources.tables import SCHEMAS, table_path
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``folder``, oldest first.
+    """Stream the Parquet files of table ``name``, oldest first.
 
-    The declared schema is required (no inference on a stream); files are taken
-    in modification order, a bounded number per micro-batch.
+    The table is either a folder ``<name>.parquet`` that files land in, or a
+    single file of that name in ``folder``. The declared schema is required (no
+    inference on a stream); files are taken in modification order, a bounded
+    number per micro-batch.
     """
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(folder))
+    path = table_path(folder, name)
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("latestFirst", "false"))
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
