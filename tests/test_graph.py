@@ -79,3 +79,18 @@ def test_edge_lines_split_on_unicode_space(spark):
     df = spark.createDataFrame(lines, "line_no long, line string")
     got = sorted((r.line_no, r.src, r.dst) for r in parse_edge_lines(df).collect())
     assert got == [(1, "a", "b"), (2, "a", "b"), (3, "c", "d"), (4, "#", "x"), (7, "e", "f")]
+
+
+def test_single_step_building_blocks(spark):
+    edges = _edges()
+    df = spark.createDataFrame(edges, "src string, dst string")
+    nodes = g.graph_nodes(df)
+    seed = g.seed_ranks(nodes, "home")
+    step = g.damped_step(g.contributions(seed, g.transition_probabilities(df)), nodes, "home")
+    one = {r.node: r.rank for r in g.personalized_pagerank(df, ["home"], tolerance=None, max_iterations=1)
+           .ranks.collect()}
+    got = {r.node: r.rank for r in step.collect()}
+    assert got.keys() == one.keys()
+    assert all(abs(got[k] - one[k]) < 1e-12 for k in got)
+    exp_delta = max(abs(got[k] - (1.0 if k == "home" else 0.0)) for k in got)
+    assert abs(g.rank_delta(step, seed).first().max_change - exp_delta) < 1e-12

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vesta.session import checkpoint_root
@@ -78,6 +78,45 @@ def dangling_nodes(edges: DataFrame) -> DataFrame:
     return inn.join(edges.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
 
 
+def transition_probabilities(edges: DataFrame) -> DataFrame:
+    """``(src, dst, p)``: repeated edges merged, ``p`` = edge count / out-degree of ``src``."""
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("src")
+    return pairs.select("src", "dst", (F.col("c") / F.sum("c").over(w)).alias("p"))
+
+
+def seed_ranks(nodes: DataFrame, source: str) -> DataFrame:
+    """``(node, rank)``: 1 at the source, 0 at every other node."""
+    return nodes.select("node", F.when(F.col("node") == source, 1.0).otherwise(0.0).alias("rank"))
+
+
+def contributions(ranks: DataFrame, transitions: DataFrame) -> DataFrame:
+    """``(node, contribution)``: each node's rank spread over its out-links, summed per target.
+
+    Only nodes reached by a positive share appear. The join is on the source
+    page; a hub's many out-links are split across tasks by AQE's skew handling.
+    """
+    return (ranks.filter(F.col("rank") != 0)
+            .join(transitions, F.col("node") == F.col("src"))
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("contribution")))
+
+
+def damped_step(contribs: DataFrame, nodes: DataFrame, source: str, damping: float = DAMPING) -> DataFrame:
+    """``(node, rank)`` for every node: damped contributions plus the restart mass at the source."""
+    restart = F.when(F.col("node") == source, 1.0 - damping).otherwise(0.0)
+    return (nodes.join(contribs, "node", "left")
+            .select("node", (F.lit(damping) * F.coalesce("contribution", F.lit(0.0)) + restart).alias("rank")))
+
+
+def rank_delta(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row: the largest absolute difference between two ``(node, rank)`` vectors (missing = 0)."""
+    j = a.select("node", F.col("rank").alias("_a")).join(b.select("node", F.col("rank").alias("_b")), "node",
+                                                           "full_outer")
+    diff = F.abs(F.coalesce("_a", F.lit(0.0)) - F.coalesce("_b", F.lit(0.0)))
+    return j.agg(F.coalesce(F.max(diff), F.lit(0.0)).alias("max_change"))
+
+
 @dataclass
 class Transitions:
     table: DataFrame      # src, salt, dst, p, dst_salts (partitioned on src, salt)

@@ -113,6 +113,36 @@ def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("source") == QA_HUB, F.col("rank"))), F.lit(0.0)).alias("rank_b"))
 
 
+def _one_step(spark: SparkSession, folder: str):
+    edges = _edges(spark, folder)
+    nodes = g.graph_nodes(edges)
+    seed = g.seed_ranks(nodes, FRONT_PAGE)
+    contribs = g.contributions(seed, g.transition_probabilities(edges))
+    return nodes, seed, contribs
+
+
+def ppr_seed(spark: SparkSession, folder: str) -> DataFrame:
+    """The starting vector of the front-page ranking: 1 at the front page, 0 elsewhere."""
+    return _one_step(spark, folder)[1]
+
+
+def ppr_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """The front page's starting rank spread over its out-links, summed per target page."""
+    return _one_step(spark, folder)[2]
+
+
+def ppr_step(spark: SparkSession, folder: str) -> DataFrame:
+    """The front-page ranks after one iteration, for every page."""
+    nodes, _, contribs = _one_step(spark, folder)
+    return g.damped_step(contribs, nodes, FRONT_PAGE)
+
+
+def first_step_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest rank change of the first front-page iteration."""
+    nodes, seed, contribs = _one_step(spark, folder)
+    return g.rank_delta(g.damped_step(contribs, nodes, FRONT_PAGE), seed)
+
+
 def rank_tsv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Front-page ranks written as ``node<TAB>rank`` text and read back."""
     path = scratch_path(spark, "ranks-tsv")
