@@ -122,3 +122,33 @@ def test_clip_names_brute_force(spark):
         exp[rid] = i
     got = {r.recording_id: r.clip_index for r in pk.clip_names(recs, files).collect()}
     assert got == exp
+
+
+def _socket_clips(rows):
+    """Brute force: one socket reading every packet in landing order."""
+    out, buf, n, recs = [], b"", 0, set()
+    for rid, _, _, _, payload in rows:
+        buf += payload[:8192]
+        n += 1
+        recs.add(rid)
+        if len(buf) >= 319488:
+            nf = len(buf) // 2048
+            out.append((n, len(recs), nf, buf[:nf * 2048], len(buf) - nf * 2048))
+            buf, n, recs = b"", 0, set()
+    if n:
+        nf = len(buf) // 2048
+        out.append((n, len(recs), nf, buf[:nf * 2048], len(buf) - nf * 2048))
+    return out
+
+
+def test_arrival_order_clips_match_one_socket(spark, tmp_path):
+    from vesta.operators.arrival import arrival_clips, arrival_order
+    rows = _rows()
+    path = str(tmp_path / "log.parquet")
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(path)
+    exp = _socket_clips(rows)
+    landed = spark.read.schema(SCHEMA).parquet(path)
+    for blocks in (1, 3, 16):
+        got = arrival_clips(scan_packets(arrival_order(landed)), blocks=blocks).orderBy("clip_no").collect()
+        assert [r.clip_no for r in got] == list(range(1, len(exp) + 1))
+        assert [(r.n_packets, r.n_recordings, r.n_frames, bytes(r.pcm), r.bytes_dropped) for r in got] == exp

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesta.operators import packets as pk
+from vesta.operators.arrival import arrival_clips, arrival_order
 from vesta.session import scratch_path
 from vesta.sources.packets import scan_packets
 from vesta.sources.sinks import write_table
@@ -20,6 +21,11 @@ def packet_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_packets(read_table(spark, folder, "audio_packets"))
 
 
+def arrival_order_clips(spark: SparkSession, folder: str) -> DataFrame:
+    """Clips cut from the whole log in landing order, as one socket shared by every sender would."""
+    return arrival_clips(scan_packets(arrival_order(read_table(spark, folder, "audio_packets"))))
+
+
 def _offsets(spark: SparkSession, folder: str) -> DataFrame:
     return pk.with_offsets(pk.distinct_packets(packet_scan(spark, folder)))
 

@@ -10,9 +10,10 @@ RECEIVE_BYTES = 8192
 
 
 def scan_packets(df: DataFrame, receive_bytes: int = RECEIVE_BYTES) -> DataFrame:
-    """Cap every payload at the receive size; keep the stored length."""
+    """Cap every payload at the receive size; keep the stored length (other columns pass through)."""
+    extra = [c for c in df.columns if c.startswith("_arrival")]
     return df.select(
-        "recording_id", "seq", "ts", "sender",
+        "recording_id", "seq", "ts", "sender", *extra,
         F.substring("payload", 1, receive_bytes).alias("payload"),
         F.length("payload").cast("long").alias("n_bytes_received"),
     )
