@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vesta.operators import graph as g
 from vesta.session import scratch_path
 from vesta.sources.edges import parse_edge_lines
-from vesta.sources.sinks import read_lines, rank_lines, write_rank_tsv
+from vesta.sources.sinks import rank_line, read_lines, write_rank_tsv
 from vesta.sources.tables import read_table
 
 FRONT_PAGE = "home"
@@ -167,7 +167,7 @@ def ppr_ranking_run(spark: SparkSession, folder: str) -> DataFrame:
     res = g.personalized_pagerank(edges, requested_sources(spark, folder))
     ranks = res.ranks.checkpoint(eager=True)
     out = scratch_path(spark, "rank-files")
-    ranks.select("source", rank_lines(ranks)["line"]).write.partitionBy("source").text(out)
+    ranks.select("source", rank_line().alias("line")).write.partitionBy("source").text(out)
     counts = g.graph_counts(spark, edges)
     top = (top_nodes(ranks).groupBy("source")
            .agg(F.sort_array(F.collect_list(F.struct("position", "node"))).alias("_t"))
