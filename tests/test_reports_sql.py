@@ -1,10 +1,11 @@
+import datetime
 import os
 
 import duckdb
 import pandas as pd
 import pytest
 
-from vesta.plans import graph, packets
+from vesta.plans import faq, graph, packets
 
 CASES = [
     ("sender_packet_summary", packets.sender_packet_summary, packets.SENDER_PACKET_SUMMARY_SQL),
@@ -13,13 +14,20 @@ CASES = [
     ("node_degrees", graph.node_degrees, graph.NODE_DEGREES_SQL),
     ("dangling_nodes", graph.dangling_nodes, graph.DANGLING_NODES_SQL),
     ("graph_nodes", graph.graph_nodes, graph.GRAPH_NODES_SQL),
+    ("faq_csv_scan", faq.faq_csv_scan, faq.FAQ_CSV_SCAN_SQL),
+    ("drop_incomplete", faq.drop_incomplete, faq.DROP_INCOMPLETE_SQL),
+    ("valid_queries", faq.valid_queries, faq.VALID_QUERIES_SQL),
+    ("question_volume_daily", faq.question_volume_daily, faq.QUESTION_VOLUME_DAILY_SQL),
+    ("transcript_failure_daily", faq.transcript_failure_daily, faq.TRANSCRIPT_FAILURE_DAILY_SQL),
 ]
-TABLES = ["audio_packets", "graph_edges"]
+TABLES = ["audio_packets", "graph_edges", "faq_entries", "user_questions", "transcripts"]
 
 
 def _normal(df: pd.DataFrame) -> list[tuple]:
     out = df.copy()
     for c in out.columns:
+        if out[c].map(lambda v: isinstance(v, datetime.date) and not isinstance(v, datetime.datetime)).any():
+            out[c] = pd.to_datetime(out[c])
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             if getattr(s.dt, "tz", None) is not None:

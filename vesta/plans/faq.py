@@ -12,7 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesta.functions.text import clean_content, clean_simple, fallback_prompt, terms
+from vesta.functions.text import (CONNECTION_ERROR_PHRASE, MISSING_TOKENS, NOT_RECOGNIZED_PHRASE, clean_content,
+                                  clean_simple, fallback_prompt, terms)
 from vesta.operators.evaluation import evaluate_rows as judge_rows
 from vesta.operators.evaluation import pair_cosine, summarize, training_answer_vectors
 from vesta.operators.requests import transcript_gate as gate
@@ -499,3 +500,51 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     a = train.select(F.lit("answer").alias("model"), F.explode(terms("answer")).alias("term"))
     return (q.unionByName(a).groupBy("model")
             .agg(F.approx_count_distinct("term", 0.01).cast("double").alias("n_terms_estimate")))
+
+
+# ---- reference SQL ---------------------------------------------------------------
+# SQL over the input tables as views named after them, stating what some of the
+# jobs above return; the tests compare the Spark jobs with it.
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_WS = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+       "\\x{202F}\\x{205F}\\x{3000}]")
+_TRIMMED_SQL = f"regexp_replace(text, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _unless_token(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_TOKENS_SQL}) THEN NULL ELSE {col} END AS {col}"
+
+
+FAQ_CSV_SCAN_SQL = f"""
+SELECT faq_id, {_unless_token('question')}, {_unless_token('answer')}, {_unless_token('link')},
+       {_unless_token('topic')}, updated_at
+FROM faq_entries
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT * FROM ({FAQ_CSV_SCAN_SQL})
+WHERE question IS NOT NULL AND answer IS NOT NULL AND link IS NOT NULL
+"""
+
+VALID_QUERIES_SQL = f"""
+SELECT DISTINCT query_id, session_id, channel, asked_at, received_at, {_TRIMMED_SQL} AS text
+FROM user_questions
+WHERE text IS NOT NULL AND length({_TRIMMED_SQL}) > 0
+"""
+
+QUESTION_VOLUME_DAILY_SQL = f"""
+SELECT CAST(asked_at AS DATE) AS day, channel, count(*) AS n_rows, count(DISTINCT query_id) AS n_queries,
+       count(DISTINCT CASE WHEN text IS NULL OR length({_TRIMMED_SQL}) = 0 THEN query_id END) AS n_blank
+FROM user_questions GROUP BY 1, 2
+"""
+
+TRANSCRIPT_FAILURE_DAILY_SQL = f"""
+SELECT CAST(recognized_at AS DATE) AS day,
+       CASE WHEN text IS NULL THEN 'missing' WHEN text = '' THEN 'empty'
+            WHEN contains(text, '{NOT_RECOGNIZED_PHRASE}') THEN 'not_recognized'
+            WHEN contains(text, '{CONNECTION_ERROR_PHRASE}') THEN 'connection_error' ELSE 'ok' END AS outcome,
+       count(*) AS n_recordings
+FROM (SELECT DISTINCT recording_id, recognized_at, text FROM transcripts)
+GROUP BY 1, 2
+"""
