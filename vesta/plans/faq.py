@@ -502,7 +502,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.approx_count_distinct("term", 0.01).cast("double").alias("n_terms_estimate")))
 
 
-# ---- reference SQL ---------------------------------------------------------------
+# ---- the same results stated in SQL -------------------------------------------
 # SQL over the input tables as views named after them, stating what some of the
 # jobs above return; the tests compare the Spark jobs with it.
 

@@ -181,7 +181,7 @@ def ppr_ranking_run(spark: SparkSession, folder: str) -> DataFrame:
                     "top_nodes"))
 
 
-# Reference SQL for the link reports, over the input tables as views named
+# The link reports stated in SQL, over the input tables as views named
 # after them; the tests compare the Spark jobs with it.
 NODE_DEGREES_SQL = """
 WITH o AS (SELECT src AS node, count(*) AS out_degree, count(DISTINCT dst) AS distinct_out,

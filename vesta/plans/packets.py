@@ -135,7 +135,7 @@ def clip_recording_run(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("n_progress", F.lit(0)).alias("n_progress")))
 
 
-# Reference SQL for the packet reports, over the input tables as views named
+# The packet reports stated in SQL, over the input tables as views named
 # after them; the tests compare the Spark jobs with it.
 SENDER_PACKET_SUMMARY_SQL = """
 SELECT sender, count(*) AS n_rows, count(DISTINCT recording_id) AS n_recordings,
