@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesta.llm import bpe, exact_dedup, language, line_quality, packing, quality_rules, tokens
+from vesta.llm import bpe, exact_dedup, language, line_quality, packing, quality_rules, similarity_join, tokens
 from vesta.llm.shared import is_held_out, read_corpus_table
 from vesta.session import scratch_path
 
@@ -60,3 +60,8 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = line_quality.fit_lines(docs.select("doc_id", "text").join(labels, "doc_id"))
     return (line_quality.score_lines(docs, model)
             .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the smallest id among those it is linked with by similar texts."""
+    return similarity_join.join_similar(read_corpus_table(spark, folder, "documents"))

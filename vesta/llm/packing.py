@@ -121,7 +121,7 @@ def plan_patterns(counts: dict[int, int], capacity: int, excess: float = 0.002,
     return plan
 
 
-def pack(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int = 2048, step: int = 8,
+def pack(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int = 2048, step: int = 16,
          with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
