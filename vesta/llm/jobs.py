@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesta.llm import bpe, exact_dedup, language, line_quality, packing, quality_rules, similarity_join, tokens
+from vesta.llm import bpe, exact_dedup, language, licences, line_quality, packing, personal_data, quality_rules, similarity_join, tokens
 from vesta.llm.shared import is_held_out, read_corpus_table
 from vesta.session import scratch_path
 
@@ -22,6 +22,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> str:
+    """The secret that pseudonyms depend on, from PSEUDONYM_KEY; without it anyone could recompute them."""
+    return os.environ.get("PSEUDONYM_KEY", "no secret")
+
+
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts of every document and whether the quality rules keep it."""
     return quality_rules.apply_quality_rules(read_corpus_table(spark, folder, "documents"))
@@ -31,8 +36,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that are not held out."""
     docs = read_corpus_table(spark, folder, "documents")
     model = language.fit_languages(docs.where(~is_held_out(F.col("doc_id"))))
-    return (language.identify_languages(docs, model)
-            .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))
+    return (language.identify_languages(docs.select("doc_id", "text"), model)
+            .select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +70,15 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the smallest id among those it is linked with by similar texts."""
     return similarity_join.join_similar(read_corpus_table(spark, folder, "documents"))
+
+
+def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with its personal data replaced by keyed pseudonyms."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return personal_data.pseudonymise(docs.select("doc_id", "text"), pseudonym_key())
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the paragraphs of all documents, with their families."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return licences.find_notices(docs, licences.fit_notices(docs))

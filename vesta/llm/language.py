@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from vesta.llm.shared import bounded_sample
 
@@ -108,22 +109,23 @@ def best_language(text: str | None, scores: WordScores) -> tuple[str, float]:
     return scores.model.languages[int(total.argmax())], float(odds.max() / odds.sum())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict the language of every whole text.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``lang_score`` (0 to 1), the predicted language of every whole text.
 
-    Returns doc_id, lang_pred and score (0 to 1). Null texts and texts without a
-    letter get ``und`` and 0. Ties go to the language first in the alphabet. Each
-    row is judged by itself, whatever other rows or columns there are.
+    Null texts and texts without a letter get ``und`` and 0. Ties go to the language
+    first in the alphabet. Each row is judged by itself; other columns pass through,
+    except earlier ones of the two names, which are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred", "lang_score")
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(shared.value)
         for batch in batches:
-            found = [best_language(text.as_py(), scores) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()),
+            found = [best_language(text.as_py(), scores) for text in batch.column(place)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.float64())],
-                                             names=["doc_id", "lang_pred", "score"])
+                                             names=[*batch.schema.names, "lang_pred", "lang_score"])
 
-    return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col]).mapInArrow(
-        run, "doc_id long, lang_pred string, score double")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
+    return docs.mapInArrow(run, schema)
