@@ -152,3 +152,25 @@ def test_arrival_order_clips_match_one_socket(spark, tmp_path):
         got = arrival_clips(scan_packets(arrival_order(landed)), blocks=blocks).orderBy("clip_no").collect()
         assert [r.clip_no for r in got] == list(range(1, len(exp) + 1))
         assert [(r.n_packets, r.n_recordings, r.n_frames, bytes(r.pcm), r.bytes_dropped) for r in got] == exp
+
+
+def test_arrival_order_clips_with_empty_packets(spark, tmp_path):
+    """Blocks may end with a clip that so far holds empty packets only; all payloads are made up for the test."""
+    from vesta.operators.arrival import arrival_clips, arrival_order
+    rnd = random.Random(5)
+    rows = [(i % 3, i, None, "a:1", bytes(rnd.choice([0, 0, 0, 0, 8192]))) for i in range(260)]
+    path = str(tmp_path / "log.parquet")
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(path)
+    exp = [c[0] for c in _socket_clips(rows)]
+    landed = spark.read.schema(SCHEMA).parquet(path)
+    for blocks in (1, 7, 60, 130):
+        got = arrival_clips(scan_packets(arrival_order(landed)), blocks=blocks).orderBy("clip_no").collect()
+        assert [r.n_packets for r in got] == exp
+
+
+def test_length_reports_do_not_shuffle_payloads(spark, data_root):
+    from vesta.plans import packets
+    for report in (packets.packet_size_audit, packets.recording_progress, packets.recording_summary):
+        plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        first_shuffle = plan.rindex("Exchange")
+        assert "payload" not in plan[:first_shuffle], report.__name__

@@ -39,6 +39,7 @@ from vesta.sources.packets import RECEIVE_BYTES
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = ["_arrival_file_time", "_arrival_file", "_arrival_row"]
+NO_CLIP = -1  # in place of the bytes of an open clip, which may be 0
 SUMMARY_SCHEMA = "block int, i long, offset long, n_bytes long, end_fill long, n_starts long"
 
 
@@ -66,7 +67,7 @@ def _chain(lengths: np.ndarray):
             n_starts[i] = 1 + n_starts[j]
         else:
             fill = total - offset[i]
-            end_fill[i] = 0 if fill >= CLIP_BYTES else fill
+            end_fill[i] = NO_CLIP if fill >= CLIP_BYTES else fill
             n_starts[i] = 1
     return offset, nxt, end_fill, n_starts, total
 
@@ -102,11 +103,11 @@ def _stitch(rows) -> dict[int, tuple[int, int, int]]:
             b["n"], b["total"] = r["offset"], r["n_bytes"]
         else:
             b["cands"][r["i"]] = (r["offset"], r["n_bytes"], r["end_fill"], r["n_starts"])
-    plan, fill, before = {}, 0, 0
+    plan, fill, before = {}, NO_CLIP, 0
     for block in sorted(blocks):
         b = blocks[block]
         n, cands = b["n"], b["cands"]
-        if fill == 0:
+        if fill == NO_CLIP:
             e = 0
         else:
             e = next((i + 1 for i in sorted(cands) if fill + cands[i][0] + cands[i][1] >= CLIP_BYTES), None)
@@ -116,7 +117,7 @@ def _stitch(rows) -> dict[int, tuple[int, int, int]]:
             continue
         plan[block] = (e, fill, before)
         if e >= n:
-            fill = 0
+            fill = NO_CLIP
             continue
         _, _, end_fill, n_starts = cands[e]
         before += n_starts

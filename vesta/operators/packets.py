@@ -32,15 +32,16 @@ PROGRESS_EVERY = 10
 CLIP_PREFIX = "audio"
 
 
-def distinct_packets(scanned: DataFrame) -> DataFrame:
+def distinct_packets(scanned: DataFrame, payloads: bool = True) -> DataFrame:
     """One row per (recording_id, seq), partitioned on ``recording_id``.
 
     Repeated deliveries are identical rows, so any copy will do. ``n_bytes``
-    is the length of the (already capped) payload.
+    is the length of the (already capped) payload. Without ``payloads`` only
+    that length is shuffled.
     """
-    return (scanned.repartition("recording_id")
-            .dropDuplicates(["recording_id", "seq"])
-            .withColumn("n_bytes", F.length("payload").cast("long")))
+    measured = scanned.withColumn("n_bytes", F.length("payload").cast("long"))
+    return ((measured if payloads else measured.drop("payload")).repartition("recording_id")
+            .dropDuplicates(["recording_id", "seq"]))
 
 
 def with_offsets(packets: DataFrame) -> DataFrame:

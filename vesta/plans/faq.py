@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vesta.functions.dates import utc_date
 from vesta.functions.text import (CONNECTION_ERROR_PHRASE, MISSING_TOKENS, NOT_RECOGNIZED_PHRASE, clean_content,
                                   clean_simple, fallback_prompt, terms)
 from vesta.operators.evaluation import evaluate_rows as judge_rows
@@ -22,13 +23,14 @@ from vesta.operators.requests import valid_queries as validate
 from vesta.operators.retrieval import (FaqIndex, answer_rows, approx_match_texts, build_index, load_index,
                                        match_texts,
                                        rescore_texts, save_index)
-from vesta.operators.routing import THRESHOLD, merge_replies, route
+from vesta.operators.routing import THRESHOLD, merge_replies, prompts, route
 from vesta.operators.split import holdout_split as split
 from vesta.operators.tfidf import term_counts as count_terms
 from vesta.operators.tfidf import vectorize
 from vesta.session import scratch_path
 from vesta.sources.faq import drop_incomplete as keep_complete
 from vesta.sources.faq import read_faq_csv, read_faq_export, write_faq_csv
+from vesta.sources.sinks import write_json_lines, write_table
 from vesta.sources.tables import read_table
 
 ANSWER_COLUMNS = ["query_id", "input_question", "faq_id", "matched_question", "answer", "link",
@@ -139,6 +141,7 @@ def respond_to_transcripts(index: FaqIndex, gated: DataFrame, replies: DataFrame
              F.col("score").alias("similarity_score"))
     merged = merge_replies(answered, replies, "recording_id")
     return (gated.join(merged, "recording_id", "left")
+            .withColumn("status", F.when(F.col("status") == "error", "error").otherwise("success"))
             .select("recording_id", "status", "message", "route", "input_question", "matched_question",
                     "answer", "link", "similarity_score"))
 
@@ -394,14 +397,26 @@ def transcript_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def voice_request_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Spoken requests end to end: gate, answer, route and merge generator replies."""
-    return FaqWorkspace(spark, folder).voice.select(*VOICE_COLUMNS)
+    """Spoken requests end to end: gate, answer, route, merge generator replies, and write what clients and the
+    generator receive."""
+    responses = write_responses(FaqWorkspace(spark, folder).voice, scratch_path(spark, "voice-responses"))
+    return responses.select(*VOICE_COLUMNS)
 
 
 def response_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each spoken-question response rendered as the client's JSON record."""
-    v = FaqWorkspace(spark, folder).voice
-    return v.select("recording_id", render_response(v).alias("json"))
+    responses = write_responses(FaqWorkspace(spark, folder).voice, scratch_path(spark, "voice-responses"))
+    return responses.select("recording_id", "json")
+
+
+def write_responses(voice: DataFrame, out: str) -> DataFrame:
+    """Write responses under ``out`` and return them: ``table`` holds all columns and ``json``, ``lines`` one JSON
+    document for each response, and ``prompts`` a prompt for each question routed to the generator."""
+    write_table(voice.withColumn("json", render_response(voice)), f"{out}/table")
+    responses = voice.sparkSession.read.parquet(f"{out}/table")
+    write_json_lines(responses, f"{out}/lines")
+    write_table(prompts(responses.filter("status = 'success' AND route != 'faq'"), "recording_id"), f"{out}/prompts")
+    return responses
 
 
 def render_response(v: DataFrame):
@@ -430,7 +445,7 @@ def fallback_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily share of valid typed questions routed to the generator (by asked_at, UTC)."""
     ws = FaqWorkspace(spark, folder)
     r = ws.routed.select("query_id", "route").join(ws.valid.select("query_id", "asked_at"), "query_id")
-    return (r.groupBy(F.to_date("asked_at").alias("day"))
+    return (r.groupBy(utc_date("asked_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_queries"),
                  F.sum((F.col("route") == "fallback").cast("long")).alias("n_fallback"))
             .withColumn("fallback_share", F.col("n_fallback") / F.col("n_queries")))
@@ -479,7 +494,7 @@ def question_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     q = FaqWorkspace(spark, folder).questions
     t = strip_whitespace("text")
     blank = F.when(t.isNull() | (F.length(t) == 0), F.col("query_id"))
-    return (q.groupBy(F.to_date("asked_at").alias("day"), "channel")
+    return (q.groupBy(utc_date("asked_at").alias("day"), "channel")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("query_id").alias("n_queries"),
                  F.countDistinct(blank).alias("n_blank")))
 
@@ -487,7 +502,7 @@ def question_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
 def transcript_failure_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of spoken requests by gate outcome."""
     t = FaqWorkspace(spark, folder).transcripts.dropDuplicates(["recording_id"])
-    return (t.groupBy(F.to_date("recognized_at").alias("day"), transcript_outcome("text").alias("outcome"))
+    return (t.groupBy(utc_date("recognized_at").alias("day"), transcript_outcome("text").alias("outcome"))
             .agg(F.count(F.lit(1)).alias("n_recordings")))
 
 

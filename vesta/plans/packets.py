@@ -26,8 +26,8 @@ def arrival_order_clips(spark: SparkSession, folder: str) -> DataFrame:
     return arrival_clips(scan_packets(arrival_order(read_table(spark, folder, "audio_packets"))))
 
 
-def _offsets(spark: SparkSession, folder: str) -> DataFrame:
-    return pk.with_offsets(pk.distinct_packets(packet_scan(spark, folder)))
+def _offsets(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    return pk.with_offsets(pk.distinct_packets(packet_scan(spark, folder), payloads))
 
 
 def reframe_packets(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,17 +42,17 @@ def assemble_clips(spark: SparkSession, folder: str) -> DataFrame:
 
 def packet_size_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Consumed packets whose size is not one frame, with their sender."""
-    return pk.size_warnings(_offsets(spark, folder))
+    return pk.size_warnings(_offsets(spark, folder, payloads=False))
 
 
 def recording_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Frames done and seconds since the first packet at every tenth frame."""
-    return pk.progress(_offsets(spark, folder))
+    return pk.progress(_offsets(spark, folder, payloads=False))
 
 
 def packet_seq_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of lost sequence numbers per recording."""
-    return pk.seq_gaps(pk.distinct_packets(packet_scan(spark, folder)))
+    return pk.seq_gaps(pk.distinct_packets(packet_scan(spark, folder), payloads=False))
 
 
 def number_clips(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +87,10 @@ def sender_packet_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def recording_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct packets, seq span and losses, senders, time span and bytes per recording."""
-    scanned = packet_scan(spark, folder).repartition("recording_id")
+    scanned = (packet_scan(spark, folder).withColumn("n_bytes", F.length("payload").cast("long")).drop("payload")
+               .repartition("recording_id"))
     per_seq = scanned.groupBy("recording_id", "seq").agg(
-        F.count(F.lit(1)).alias("rows"), F.first(F.length("payload")).cast("long").alias("n"),
+        F.count(F.lit(1)).alias("rows"), F.first("n_bytes").alias("n"),
         F.min("ts").alias("t0"), F.max("ts").alias("t1"), F.collect_set("sender").alias("senders"))
     return (per_seq.groupBy("recording_id").agg(
         F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_packets"),
@@ -113,10 +114,10 @@ def packet_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def clip_recording_run(spark: SparkSession, folder: str) -> DataFrame:
     """The recorder end to end: clips, progress and size warnings stored, one summary row per recording.
 
-    The deduplicated, offset packet log is checkpointed once and feeds the three
+    The consumed packets are checkpointed once and feeds the three
     outputs, so the log is read and shuffled a single time.
     """
-    offsets = _offsets(spark, folder).checkpoint(eager=True)
+    offsets = _offsets(spark, folder).filter("consumed").checkpoint(eager=True)
     names = number_clips(spark, folder)
     clips = pk.clips(offsets)
     out = scratch_path(spark, "recorder")

@@ -22,8 +22,6 @@ from vesta.streaming.clips import clip_revisions
 from vesta.streaming.sinks import batch_writer, read_latest, run_available, write_batch
 from vesta.streaming.sources import table_stream
 
-# Repeated deliveries of a question arrive a few rows apart with the same arrival time.
-DEDUP_DELAY = "1 hour"
 RUNS = 2
 
 
@@ -34,10 +32,8 @@ def saved_index(spark: SparkSession, folder: str, path: str) -> FaqIndex:
 
 
 def start_answer_stream(spark: SparkSession, folder: str, index: FaqIndex, out: str, checkpoint: str):
-    questions = (table_stream(spark, folder, "user_questions")
-                 .withWatermark("received_at", DEDUP_DELAY)
-                 .dropDuplicatesWithinWatermark(["query_id"]))
-    return (questions.writeStream.option("checkpointLocation", checkpoint)
+    # A question that is delivered again, however late, is answered again; the keyed output keeps one row of it.
+    return (table_stream(spark, folder, "user_questions").writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(batch_writer(out, lambda b, _: answer_typed(index, b))))
 
 
@@ -53,14 +49,11 @@ def answer_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_voice_stream(spark: SparkSession, folder: str, index: FaqIndex, out: str, checkpoint: str):
     replies = read_table(spark, folder, "fallback_replies")
-    transcripts = (table_stream(spark, folder, "transcripts")
-                   .withWatermark("recognized_at", DEDUP_DELAY)
-                   .dropDuplicatesWithinWatermark(["recording_id"]))
 
     def respond(batch: DataFrame, _batch_id: int) -> DataFrame:
         v = respond_to_transcripts(index, transcript_gate(batch), replies)
         return v.select(*VOICE_COLUMNS, render_response(v).alias("json"))
-    return (transcripts.writeStream.option("checkpointLocation", checkpoint)
+    return (table_stream(spark, folder, "transcripts").writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(batch_writer(out, respond)))
 
 
@@ -84,7 +77,7 @@ def _answered_requests(spark: SparkSession, folder: str, index: FaqIndex) -> Dat
     gated = transcript_gate(read_table(spark, folder, "transcripts"))
     no_replies = spark.createDataFrame([], "request_id long, attempt int, replied_at timestamp, answer string, "
                                            "error string")
-    spoken = (respond_to_transcripts(index, gated, no_replies).filter(F.col("status") == "ok")
+    spoken = (respond_to_transcripts(index, gated, no_replies).filter(F.col("status") == "success")
               .select(F.col("recording_id").alias("request_id"), "input_question", "matched_question", "answer",
                       "link", "similarity_score"))
     return typed.unionByName(spoken)
