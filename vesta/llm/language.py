@@ -52,7 +52,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                 seen["gram"][gram][column[r["lang"]]] += r["count"]
     rows = []
     for kind in ("word", "gram"):
-        table = np.array(list(seen[kind].values())).reshape(-1, len(languages)) + 0.5
+        table = np.array(list(seen[kind].values())).reshape(len(seen[kind]), len(languages)) + 0.5
         rows.append(np.log(table / table.sum(axis=0)))
     n_words = len(seen["word"])
     return LanguageModel(languages, {w: i for i, w in enumerate(seen["word"])},
