@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +40,9 @@ def bounded_sample(df: DataFrame, key: str, most: int, seed: int = 7) -> DataFra
         return df
     parts = 1_000_000
     return df.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(parts)) < int(parts * most / rows))
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps; it does so once the driver's garbage is collected."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

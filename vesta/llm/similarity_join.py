@@ -20,7 +20,7 @@ the whole sets.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesta.llm.components import connected_components
-from vesta.llm.shared import written
+from vesta.llm.shared import free_shuffles, written
 
 WORDS = 5  # to a shingle
 # Sets are linked from 80 % on: they then differ in a ninth of their joint size at most.
@@ -85,8 +85,8 @@ def set_number(shingles: np.ndarray) -> int:
     return int(np.frombuffer(xxhash.xxh3_64_digest(shingles.tobytes()), np.int64)[0])
 
 
-def index_entries(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
-    """For each band of a set: the band, its index entries, and how many of them can be spared.
+def index_entries(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """For each band of a set: its index entries, and how many of them can be spared.
 
     The lowest bit of an entry tells whether its band is even. A negative number to
     spare means that too many segments are empty for the entries to be relied on.
@@ -99,93 +99,86 @@ def index_entries(shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]
             total = mixed.sum(dtype=np.uint64)
             entries, spare = np.append(total - mixed, total) if differences else np.array([total]), 0
         else:
-            segments = differences + 2 + differences // 20
+            segments = differences + 2 + differences // 10  # some stay empty, so there are a few more than needed
             place = ((shingles >> np.uint64(20)) % np.uint64(segments)).astype(np.int64)
             sums = np.zeros(segments, np.uint64)
             np.add.at(sums, place, mixed)
             filled = np.flatnonzero(np.bincount(place, minlength=segments))
             entries, spare = sums[filled] + filled.astype(np.uint64) * GOLDEN, len(filled) - differences - 1
         entries = mix(entries * GOLDEN + np.uint64(band)) >> np.uint64(1) << np.uint64(1) | np.uint64(band % 2)
-        yield band, entries.view(np.int64), spare
+        yield entries.view(np.int64), spare
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """One row for each document: its set's number and size, and the index entries to spare in both bands."""
+    """One row for each document: the number, size and sketch of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                shingles = shingle_set(text.as_py(), hashes)
-                spare = {band % 2: s for band, _, s in index_entries(shingles)} if len(shingles) else {}
-                rows.append((doc_id, set_number(shingles), len(shingles), spare.get(0), spare.get(1)))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+            sets = [shingle_set(text.as_py(), hashes) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([set_number(s) for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary())],
+                names=["doc_id", "node", "n_shingles", "sketch"])
 
-    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n_shingles", pa.int64()),
-                        ("spare_even", pa.int32()), ("spare_odd", pa.int32())])
-    return docs.mapInArrow(run, "doc_id long, node long, n_shingles long, spare_even int, spare_odd int")
+    return docs.mapInArrow(run, "doc_id long, node long, n_shingles long, sketch binary")
 
 
 def list_entries(docs: DataFrame) -> DataFrame:
-    """Index entries of every distinct set; a task lists copies once."""
+    """Index entries of every distinct set, with how many the set can spare; a task lists copies once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, done = WordHashes(), set()
         for batch in batches:
-            entries, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            entries, nodes, spares = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int16)]
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), hashes)
                 node = set_number(shingles)
                 if len(shingles) and node not in done:
                     done.add(node)
-                    for _, found, _ in index_entries(shingles):
+                    for found, spare in index_entries(shingles):
                         entries.append(found)
                         nodes.append(np.full(len(found), node))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries)), pa.array(np.concatenate(nodes))],
-                                             names=["entry", "node"])
+                        spares.append(np.full(len(found), min(spare, 1000), np.int16))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (entries, nodes, spares)],
+                                             names=["entry", "node", "spare"])
 
-    return docs.mapInArrow(run, "entry long, node long")
+    return docs.mapInArrow(run, "entry long, node long, spare short")
 
 
 def shared_entries(entries: DataFrame, many: int) -> DataFrame:
-    """Entries that at least two sets share, and whether more than ``many`` do.
+    """Entries that at least two sets share, and whether more than ``many`` do; also all of sets with too few entries.
 
     Reads each partition in order of entry and holds at most ``many`` rows of an
     entry besides the current batch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(entry: np.ndarray, node: np.ndarray, hot: np.ndarray | bool) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(entry), pa.array(node), pa.array(np.broadcast_to(hot, len(entry)))],
-                                              names=["entry", "node", "hot"])
+        def rows(part: np.ndarray, hot: np.ndarray | bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*map(pa.array, part), pa.array(np.broadcast_to(hot, part.shape[1]))],
+                                              names=["entry", "node", "spare", "hot"])
 
-        open_entry, open_node, hot_entry = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+        waiting, hot_entry = np.zeros((3, 0), np.int64), None
         for batch in batches:
-            entry, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            new = np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])
             if hot_entry is not None:  # the rest of an entry already known to be shared by many
-                more = int(np.searchsorted(entry, hot_entry, side="right"))
-                yield rows(entry[:more], node[:more], True)
-                entry, node = entry[more:], node[more:]
-                if not len(entry):
-                    continue
-                hot_entry = None
-            entry, node = np.concatenate([open_entry, entry]), np.concatenate([open_node, node])
-            if not len(entry):
+                more = int(np.searchsorted(new[0], hot_entry, side="right"))
+                yield rows(new[:, :more], True)
+                new = new[:, more:]
+            if not new.shape[1]:
                 continue
-            new = np.append(True, (entry[1:] != entry[:-1]) | (node[1:] != node[:-1]))
-            entry, node = entry[new], node[new]
-            starts = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
-            sizes = np.diff(np.append(starts, len(entry)))
+            table, hot_entry = np.concatenate([waiting, new], axis=1), None
+            table = table[:, np.append(True, (table[:2, 1:] != table[:2, :-1]).any(axis=0))]
+            starts = np.flatnonzero(np.append(True, table[0, 1:] != table[0, :-1]))
+            sizes = np.diff(np.append(starts, table.shape[1]))
             last = starts[-1]
             if sizes[-1] > many:
-                hot_entry, last = entry[-1], len(entry)
-            open_entry, open_node = entry[last:], node[last:]
-            size = np.repeat(sizes, sizes)[:last]
-            keep = size > 1
-            yield rows(entry[:last][keep], node[:last][keep], size[keep] > many)
-        if len(open_entry) > 1:
-            yield rows(open_entry, open_node, False)
+                hot_entry, last = table[0, -1], table.shape[1]
+            waiting, size = table[:, last:], np.repeat(sizes, sizes)[:last]
+            keep = (size > 1) | (table[2, :last] < 0)
+            yield rows(table[:, :last][:, keep], size[keep] > many)
+        if waiting.shape[1] > 1 or (waiting[2] < 0).any():
+            yield rows(waiting, False)
 
     return entries.repartition("entry").sortWithinPartitions("entry", "node").mapInArrow(
-        run, "entry long, node long, hot boolean")
+        run, "entry long, node long, spare long, hot boolean")
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -202,50 +195,48 @@ def may_be_linked(n_a: int, sketch_a: bytes, n_b: int, sketch_b: bytes) -> bool:
     return 9 * int(np.bitwise_count(a ^ b).sum()) <= n_a + n_b and 5 * min(n_a, n_b) >= 4 * max(n_a, n_b)
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
+def linked(shingles_a: bytes, shingles_b: bytes) -> bool:
     """Whether two sets share at least 80 % of their union."""
-    both = np.concatenate([a, b])
+    both = np.frombuffer(shingles_a + shingles_b, np.uint64).copy()
     both.sort()
     common = int((both[1:] == both[:-1]).sum())
     return 100 * common >= 80 * (len(both) - common)
 
 
 def write_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles and sketch of each wanted node, made from the text of the document ``doc_id``."""
+    """The shingles of each wanted node, made from the text of its document ``doc_id``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(text.as_py(), hashes) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s) for s in sets], pa.binary()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "n", "sketch", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
+                [shingle_set(text.as_py(), hashes).tobytes() for text in batch.column(1)], pa.binary())], names=["node", "shingles"])
 
-    return written(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(
-        run, "node long, n long, sketch binary, shingles binary"), "shingle-sets")
+    sets = written(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(run, "node long, shingles binary"), "shingle-sets")
+    free_shuffles(docs.sparkSession)
+    return sets
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are linked; sketches rule out most others before sets are moved."""
-    def run(batches: Iterator[pa.RecordBatch], test: str) -> Iterator[pa.RecordBatch]:
+def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are linked; only the sets of pairs that sketches let pass are made."""
+    def keep(test: Callable[..., bool], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns[2:]]
-            if test == "sketch":
-                keep = [may_be_linked(*row) for row in zip(*columns)]
-            else:
-                keep = [linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(*columns)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+            passed = [test(*row) for row in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    def joined(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+            pairs = pairs.join(table.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return pairs.select("a", "b", *[f"{c}_{side}" for side in ("a", "b") for c in columns])
 
-    likely = written(joined(pairs, "n", "sketch").mapInArrow(lambda b: run(b, "sketch"), "a long, b long"), "likely-pairs")
-    return written(joined(likely, "shingles").mapInArrow(lambda b: run(b, "sets"), "a long, b long"), "linked-pairs")
+    likely = written(joined(pairs, nodes, "n_shingles", "sketch").mapInArrow(
+        lambda batches: keep(may_be_linked, batches), "a long, b long"), "likely-pairs")
+    wanted = likely.select("a").union(likely.select("b")).distinct().toDF("node").join(nodes.select("node", "doc_id"), "node")
+    return written(joined(likely, write_sets(docs, wanted), "shingles").mapInArrow(
+        lambda batches: keep(linked, batches), "a long, b long"), "linked-pairs")
 
 
-def rare_shingles(sets: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Index the crowded sets by their rarest shingles: linked sets share one of the rarest fifth and one more."""
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """Index sets by their rarest shingles: linked sets share one of the rarest fifth and one more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -253,7 +244,7 @@ def rare_shingles(sets: DataFrame, crowded: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), node)),
                                                   pa.array(np.full(len(found), len(found)))], names=["entry", "node", "n"])
 
-    listed = written(sets.join(crowded, "node").select("node", "shingles").mapInArrow(run, "entry long, node long, n long"),
+    listed = written(sets.mapInArrow(run, "entry long, node long, n long"),
                      "crowded-shingles")
     uses = written(listed.groupBy("entry").agg(F.count("*").alias("uses")).where("uses > 1"), "shingle-uses")
     order = Window.partitionBy("node").orderBy("uses", "entry")
@@ -273,21 +264,18 @@ def join_similar(docs: DataFrame, many: int = 50, id_col: str = "doc_id", text_c
     """
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     described = written(describe_sets(docs), "described-sets")
+    nodes = written(described.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "distinct-sets")
     shared = written(shared_entries(list_entries(docs), many), "shared-entries")
-    crowded_in = (shared.where("hot").groupBy("node", F.pmod("entry", F.lit(2)).alias("odd")).agg(F.count("*").alias("crowded")))
-    spares = described.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("spare_even").alias("spare_even"), F.first("spare_odd").alias("spare_odd"))
-    spares = written(spares, "distinct-sets")
-    crowded = written(
-        crowded_in.join(spares, "node").where("crowded > IF(odd = 1, spare_odd, spare_even)").select("node")
-        .union(spares.where("spare_even < 0 OR spare_odd < 0").select("node")).distinct(), "crowded-sets")
-    wanted = shared.select("node").union(crowded).distinct().join(spares.select("node", "doc_id"), "node")
-    sets = write_sets(docs, wanted)
-    groups = written(shared.where("NOT hot").select("entry", "node").union(rare_shingles(sets, crowded)), "index-groups")
+    free_shuffles(docs.sparkSession)
+    crowded = (shared.where("hot OR spare < 0").groupBy("node", F.pmod("entry", F.lit(2)))
+               .agg(F.count("*").alias("lost"), F.min("spare").alias("spare")).where("lost > spare").select("node").distinct())
+    crowded_sets = write_sets(docs, crowded.join(nodes.select("node", "doc_id"), "node"))
+    groups = written(shared.where("NOT hot").select("entry", "node").union(rare_shingles(crowded_sets)), "index-groups")
 
     leaders = written(groups.groupBy("entry").agg(F.min("node").alias("leader")), "group-leaders")
     led = groups.join(leaders, "entry")
-    links = verified(led.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), sets)
+    links = verified(led.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
     labels = connected_components(links)
     labelled = led.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     of_leader = labels.select(F.col("node").alias("leader"), F.col("component").alias("main"))
@@ -296,11 +284,11 @@ def join_similar(docs: DataFrame, many: int = 50, id_col: str = "doc_id", text_c
     rest = labelled.where("node != leader").select("entry", F.col("node").alias("b"), F.col("component").alias("component_b"), "main")
     apart = (outside.join(rest, "entry").where("component_a != component_b AND (component_b = main OR a < b)")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = connected_components(links.union(verified(apart, sets)))
+    labels = connected_components(links.union(verified(apart, nodes, docs)))
 
-    nodes = written(spares.select("node", "doc_id").join(labels, "node", "left")
+    members = written(nodes.select("node", "doc_id").join(labels, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")), "labelled-sets")
-    smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = written(nodes.join(written(smallest, "component-ids"), "component").select("node", "component_id"), "set-components")
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = written(members.join(written(smallest, "component-ids"), "component").select("node", "component_id"), "set-components")
     return (described.where("n_shingles > 0").join(found, "node").select("doc_id", "n_shingles", "component_id")
             .union(described.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
