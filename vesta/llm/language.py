@@ -90,7 +90,7 @@ class WordScores(dict):
         """Mean log frequency of the word's longest known n-grams; 0 if not even a letter is known."""
         for size in range(LONGEST_GRAM, 0, -1):
             if known := [self.model.grams[g] for g in grams_of(word, size) if g in self.model.grams]:
-                return self.model.weights[known].mean(axis=0)
+                return np.add.reduce(self.model.weights.take(known, axis=0)) / len(known)
         return 0.0
 
 
@@ -103,7 +103,7 @@ def best_language(text: str | None, scores: WordScores) -> tuple[str, float]:
     for i in range(0, len(words), 10_000):
         part = words[i:i + 10_000]
         scores.make_room(len(part))
-        total += scores.rows[[scores[w] for w in part]].sum(axis=0, dtype=np.float64)
+        total += scores.rows.take(list(map(scores.__getitem__, part)), axis=0).sum(axis=0, dtype=np.float64)
     # Words of a text are not independent: the evidence counts as that of the root of their number.
     odds = np.exp((total - total.max()) / np.sqrt(len(words)))
     return scores.model.languages[int(total.argmax())], float(odds.max() / odds.sum())
