@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesta.llm.shared import written
@@ -17,26 +17,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = written(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("n")).distinct(),
                     "component-edges")
-    before = None
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "n").cast("decimal(38,0)"))).head()
-        if now == before:
-            return edges.toDF("node", "component")
-        before = now
         both_ways = edges.union(edges.select(F.col("n").alias("u"), F.col("u").alias("n")))
-        larger = relinked(both_ways, F.col("n") > F.col("u"), include_self=False)
-        edges = relinked(larger, F.lit(True), include_self=True)
+        nearest = smallest_neighbours(both_ways)
+        if nearest.where("NOT settled").isEmpty():
+            return edges.toDF("node", "component")
+        larger = written(relinked(both_ways.where("n > u"), nearest), "component-edges")
+        nearest = smallest_neighbours(larger)
+        edges = written(relinked(larger, nearest).union(nearest.where("u != least").select("u", F.col("least").alias("n"))).distinct(),
+                        "component-edges")
+
+
+def smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """For each node u the smallest of itself and its neighbours n, and whether it is ``settled``.
+
+    A node is settled if it has one neighbour, a smaller one, or only larger ones.
+    Once all nodes are, every component is a star around its smallest node.
+    """
+    smaller = F.count_if(F.col("n") < F.col("u"))
+    return written(edges.groupBy("u").agg(F.min("n").alias("least"), ((smaller == 0) | (F.count("*") == 1)).alias("settled"))
+                   .select("u", F.least("u", "least").alias("least"), "settled"), "smallest-neighbours")
 
 
-def relinked(edges: DataFrame, which: Column, include_self: bool) -> DataFrame:
-    """Link the neighbours n of each node u that pass ``which``, or also u itself, to the smallest of u and its neighbours.
+def relinked(edges: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Link the neighbours n of each node u to the smallest of u and its neighbours.
 
-    The smallest neighbours are written first: the join then shuffles both sides,
-    and Spark can split a node with very many neighbours.
+    ``nearest`` is a written table: the join then shuffles both sides, and Spark can
+    split a node with very many neighbours.
     """
-    least = written(edges.groupBy("u").agg(F.min("n").alias("least")).select("u", F.least("u", "least").alias("least")),
-                    "smallest-neighbours")
-    links = edges.where(which).join(least, "u").select("n", "least")
-    if include_self:
-        links = links.union(least)
-    return written(links.where("n != least").toDF("u", "n").distinct(), "component-edges")
+    return edges.join(nearest, "u").where("n != least").select(F.col("n").alias("u"), F.col("least").alias("n"))

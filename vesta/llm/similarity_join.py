@@ -284,7 +284,7 @@ def join_similar(docs: DataFrame, many: int = 50, id_col: str = "doc_id", text_c
     rest = labelled.where("node != leader").select("entry", F.col("node").alias("b"), F.col("component").alias("component_b"), "main")
     apart = (outside.join(rest, "entry").where("component_a != component_b AND (component_b = main OR a < b)")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = connected_components(links.union(verified(apart, nodes, docs)))
+    labels = connected_components(labels.toDF("a", "b").union(verified(apart, nodes, docs)))
 
     members = written(nodes.select("node", "doc_id").join(labels, "node", "left")
                     .withColumn("component", F.coalesce("component", "node")), "labelled-sets")
