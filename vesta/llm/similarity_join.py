@@ -12,8 +12,9 @@ a whole segment, so only sets that share one are compared:
 * A segment that very many sets share is left out where a set has enough others.
   Sets made up mostly of such segments are indexed by their rarest shingles.
 
-Sets that share an index entry are compared with one leader, then, if they ended
-up in other components than the leader, with the rest. Every link is verified on
+Each set is first compared with the leader of most of its index entries. Sets that
+share an entry but are not yet in one component are then compared with the entry's
+leader and, if they stay in other components than the leader, with the rest. Every link is verified on
 the whole sets.
 """
 
@@ -252,6 +253,25 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
             .where("rank <= n - (4 * n + 4) div 5 + 1 AND uses > 1").select("entry", "node"))
 
 
+def with_leaders(groups: DataFrame) -> DataFrame:
+    """Add to each set of an index entry the entry's leader, its smallest set."""
+    return groups.join(written(groups.groupBy("entry").agg(F.min("node").alias("leader")), "group-leaders"), "entry")
+
+
+def closest_leaders(shared: DataFrame) -> DataFrame:
+    """One pair (a, b) for each set b: with the leader a of most of its entries, crowded ones included."""
+    votes = with_leaders(shared.select("entry", "node")).groupBy("node", "leader").agg(F.count("*").alias("votes"))
+    return (votes.where("node != leader").groupBy(F.col("node").alias("b")).agg(F.max_by("leader", F.struct("votes", "leader")).alias("a"))
+            .select("a", "b"))
+
+
+def with_components(led: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the component that each set is known to be in and, as ``main``, that of its leader."""
+    of_leader = labels.select(F.col("node").alias("leader"), F.col("component").alias("main"))
+    return (led.join(labels, "node", "left").join(of_leader, "leader", "left")
+            .withColumn("component", F.coalesce("component", "node")).withColumn("main", F.coalesce("main", "leader")))
+
+
 def join_similar(docs: DataFrame, many: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others, by near-equal texts.
 
@@ -273,13 +293,12 @@ def join_similar(docs: DataFrame, many: int = 50, id_col: str = "doc_id", text_c
     crowded_sets = write_sets(docs, crowded.join(nodes.select("node", "doc_id"), "node"))
     groups = written(shared.where("NOT hot").select("entry", "node").union(rare_shingles(crowded_sets)), "index-groups")
 
-    leaders = written(groups.groupBy("entry").agg(F.min("node").alias("leader")), "group-leaders")
-    led = groups.join(leaders, "entry")
-    links = verified(led.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
-    labels = connected_components(links)
-    labelled = led.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    of_leader = labels.select(F.col("node").alias("leader"), F.col("component").alias("main"))
-    labelled = written(labelled.join(of_leader, "leader", "left").withColumn("main", F.coalesce("main", "leader")), "labelled-groups")
+    known = connected_components(verified(closest_leaders(shared), nodes, docs))
+    led = with_leaders(groups)
+    links = verified(with_components(led, known).where("component != main")
+                     .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
+    labels = connected_components(known.toDF("a", "b").union(links))
+    labelled = written(with_components(led, labels), "labelled-groups")
     outside = labelled.where("component != main").select("entry", F.col("node").alias("a"), F.col("component").alias("component_a"))
     rest = labelled.where("node != leader").select("entry", F.col("node").alias("b"), F.col("component").alias("component_b"), "main")
     apart = (outside.join(rest, "entry").where("component_a != component_b AND (component_b = main OR a < b)")
