@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vesta.operators import graph as g
 from vesta.sources.edges import parse_edge_lines
@@ -53,6 +54,20 @@ def test_pagerank_matches_power_iteration(spark, salt_edges):
             assert got[s][node][1:] == (it, conv)
 
 
+def test_iterations_leave_the_links_in_place(spark):
+    """With links too large to broadcast, an iteration's join shuffles the ranks alone."""
+    trans = g.build_transitions(spark.createDataFrame(_edges(), "src string, dst string"))
+    state = trans.salts.select(F.lit("home").alias("source"), "node", "n_salt", F.lit(1.0).alias("r"), F.lit(0.0).alias("r1"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = g.spread_ranks(state, trans)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        trans.table.unpersist()
+    assert "SortMergeJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_fixed_iterations(spark):
     edges = _edges()
     df = spark.createDataFrame(edges, "src string, dst string")

@@ -9,8 +9,9 @@ PageRank iterates as a driver loop of DataFrame joins and aggregates:
 * transitions ``(src, dst, p)`` are built once, with repeats merged into ``p``;
   a hub whose out-links exceed ``salt_edges`` is split into several salted keys
   so that no task joins all of its edges;
-* the transitions are hash-partitioned on ``(src, salt)`` and checkpointed, so
-  each iteration shuffles only the (sparse) rank vector, never the edges;
+* the transitions are hash-partitioned on ``(src, salt)`` and persisted, so each
+  iteration shuffles only the (sparse) rank vector, never the edges; partitions
+  lost with an executor are rebuilt from a checkpoint;
 * one aggregate per iteration yields the new ranks and, beside them, the ranks
   one and two iterations back, from which the convergence figures follow;
 * each iteration's ranks are checkpointed to the session's checkpoint folder
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesta.session import checkpoint_root
@@ -81,8 +82,8 @@ def dangling_nodes(edges: DataFrame) -> DataFrame:
 def transition_probabilities(edges: DataFrame) -> DataFrame:
     """``(src, dst, p)``: repeated edges merged, ``p`` = edge count / out-degree of ``src``."""
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("src")
-    return pairs.select("src", "dst", (F.col("c") / F.sum("c").over(w)).alias("p"))
+    totals = pairs.groupBy("src").agg(F.sum("c").alias("outdeg"))
+    return pairs.join(totals, "src").select("src", "dst", (F.col("c") / F.col("outdeg")).alias("p"))
 
 
 def seed_ranks(nodes: DataFrame, source: str) -> DataFrame:
@@ -119,7 +120,7 @@ def rank_delta(a: DataFrame, b: DataFrame) -> DataFrame:
 
 @dataclass
 class Transitions:
-    table: DataFrame      # src, salt, dst, p, dst_salts (partitioned on src, salt)
+    table: DataFrame      # src, salt, dst, p, dst_salts (persisted, partitioned on src, salt)
     salts: DataFrame      # node, n_salt for every node with out-links
     nodes: DataFrame      # node for every graph node
 
@@ -131,19 +132,19 @@ def build_transitions(edges: DataFrame, salt_edges: int = SALT_EDGES,
     checkpoint_root(spark)
     n_part = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
-    per_src = pairs.groupBy("src").agg(F.sum("c").alias("outdeg"), F.count(F.lit(1)).alias("n_dst"))
-    salts = per_src.select(F.col("src").alias("node"),
-                           F.greatest(F.lit(1), F.ceil(F.col("n_dst") / F.lit(salt_edges))).cast("int")
-                           .alias("n_salt"))
-    dst_salts = salts.select(F.col("node").alias("dst"), F.col("n_salt").alias("dst_salts"))
-    table = (pairs.join(per_src, "src").join(salts.withColumnRenamed("node", "src"), "src")
-             .join(dst_salts, "dst", "left")
+    n_salt = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(salt_edges))).cast("int")
+    per_src = (pairs.groupBy("src").agg(F.sum("c").alias("outdeg"), n_salt.alias("n_salt"))
+               .checkpoint(eager=True))
+    salts = per_src.select(F.col("src").alias("node"), "n_salt")
+    table = (pairs.join(per_src, "src")
+             .join(salts.toDF("dst", "dst_salts"), "dst", "left")
              .select("src", F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"), "dst",
                      (F.col("c") / F.col("outdeg")).alias("p"),
                      F.coalesce("dst_salts", F.lit(1)).alias("dst_salts"))
-             .repartition(n_part, "src", "salt")
-             .checkpoint(eager=True))
-    return Transitions(table=table, salts=salts.checkpoint(eager=True), nodes=graph_nodes(edges))
+             .checkpoint(eager=True)
+             .repartition(n_part, "src", "salt").persist())
+    table.count()  # only a filled cache tells the planner how it is partitioned
+    return Transitions(table=table, salts=salts, nodes=graph_nodes(edges))
 
 
 @dataclass
@@ -177,6 +178,8 @@ def personalized_pagerank(edges: DataFrame, sources: list[str], damping: float =
         results.extend(ranks)
         traces.extend(trace)
         info.extend(stop)
+    if transitions is None:
+        trans.table.unpersist()
     info_df = spark.createDataFrame(info, "source string, iterations int, converged boolean")
     trace_df = spark.createDataFrame(
         traces, "source string, iteration int, change_1 double, change_2 double, total_rank double, "
@@ -196,6 +199,18 @@ def personalized_pagerank(edges: DataFrame, sources: list[str], damping: float =
     return PageRankResult(ranks=full, trace=trace_df)
 
 
+def spread_ranks(state: DataFrame, trans: Transitions) -> DataFrame:
+    """Join the state with the out-links of its nodes; only the state is shuffled.
+
+    Salt -1 carries a node's own ranks forward, salts 0.. spread its rank over
+    its (salted) out-links.
+    """
+    return (state.select("source", "node", "n_salt", "r", "r1",
+                         F.explode(F.sequence(F.lit(-1), F.col("n_salt") - 1)).alias("_salt"))
+            .filter((F.col("_salt") == -1) | (F.col("r") != 0))
+            .join(trans.table, (F.col("node") == F.col("src")) & (F.col("_salt") == F.col("salt")), "left"))
+
+
 def _iterate(spark, trans: Transitions, sources: list[str], d: float, tol, cap: int, lag: int, l1_bound):
     """Run the batch of sources until each stops; return their ranks, trace and stop rows.
 
@@ -214,12 +229,7 @@ def _iterate(spark, trans: Transitions, sources: list[str], d: float, tol, cap:
     done_ranks, trace_rows, stop_rows = [], [], []
     previous = None
     for i in range(1, cap + 1):
-        # One pass over the state: salt -1 carries the node's own ranks forward,
-        # salts 0.. spread its rank over its (salted) out-links.
-        spread = (state.select("source", "node", "n_salt", "r", "r1",
-                               F.explode(F.sequence(F.lit(-1), F.col("n_salt") - 1)).alias("_salt"))
-                  .filter((F.col("_salt") == -1) | (F.col("r") != 0))
-                  .join(trans.table, (F.col("node") == F.col("src")) & (F.col("_salt") == F.col("salt")), "left"))
+        spread = spread_ranks(state, trans)
         own = F.col("_salt") == -1
         moved = (spread.select(
             "source",
