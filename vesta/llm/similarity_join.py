@@ -14,8 +14,9 @@ a whole segment, so only sets that share one are compared:
 
 Each set is first compared with the leader of most of its index entries. Sets that
 share an entry but are not yet in one component are then compared with the entry's
-leader and, if they stay in other components than the leader, with the rest. Every link is verified on
-the whole sets.
+leader and, if they stay in other components than the leader, with the rest; the join that
+pairs these compares outlines of their sets and returns only pairs that may be linked.
+Every link is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -26,13 +27,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesta.llm.components import connected_components
 from vesta.llm.shared import free_shuffles, written
 
 WORDS = 5  # to a shingle
+OUTLINE = 16  # 64-bit numbers in the outline of a set
 # Sets are linked from 80 % on: they then differ in a ninth of their joint size at most.
 GOLDEN, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -184,7 +186,7 @@ def shared_entries(entries: DataFrame, many: int) -> DataFrame:
 
 def sketch(shingles: np.ndarray) -> bytes:
     """Parities of the number of shingles in as many hash slots as the set has shingles, up to a power of two."""
-    slots = max(64, 1 << (len(shingles) - 1).bit_length())
+    slots = max(64 * OUTLINE, 1 << (len(shingles) - 1).bit_length())
     odd = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) % 2
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -196,6 +198,23 @@ def may_be_linked(n_a: int, sketch_a: bytes, n_b: int, sketch_b: bytes) -> bool:
     return 9 * int(np.bitwise_count(a ^ b).sum()) <= n_a + n_b and 5 * min(n_a, n_b) >= 4 * max(n_a, n_b)
 
 
+def outlines(nodes: DataFrame) -> DataFrame:
+    """The size and the outline of each node's set: its sketch, folded to a fixed length for use in join conditions."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folded = [np.bitwise_xor.reduce(np.frombuffer(s.as_py(), np.int64).reshape(-1, OUTLINE), axis=0) for s in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(folded, pa.list_(pa.int64()))],
+                                             names=["node", "n", "outline"])
+
+    return nodes.select("node", "n_shingles", "sketch").mapInArrow(run, "node long, n long, outline array<long>")
+
+
+def outlines_allow() -> Column:
+    """Whether the sets a and b of a joined row may be linked; what ``may_be_linked`` finds, on outlines."""
+    differences = sum((F.bit_count(F.col("outline_a")[i].bitwiseXOR(F.col("outline_b")[i])) for i in range(OUTLINE)), F.lit(0))
+    return F.expr("5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)") & (9 * differences <= F.col("n_a") + F.col("n_b"))
+
+
 def linked(shingles_a: bytes, shingles_b: bytes) -> bool:
     """Whether two sets share at least 80 % of their union."""
     both = np.frombuffer(shingles_a + shingles_b, np.uint64).copy()
@@ -272,6 +291,21 @@ def with_components(led: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")).withColumn("main", F.coalesce("main", "leader")))
 
 
+def pairs_apart(labelled: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share an entry, lie in different components, one of them not the leader's, and may be linked."""
+    def side(sets: DataFrame, name: str) -> DataFrame:
+        return sets.join(outlined, "node").select(
+            "entry", "main", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "n", "outline")])
+
+    outlined = written(outlines(nodes), "set-outlines")
+    outside = labelled.where("component != main")
+    rest = labelled.where("node != leader").join(outside.select("entry").distinct(), "entry", "left_semi")
+    once = F.expr("component_a != component_b AND (component_b = main OR node_a < node_b)")
+    return (written(side(outside, "a").drop("main"), "sets-outside").join(written(side(rest, "b"), "sets-beside"), "entry")
+            .where(once & outlines_allow())
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+
+
 def join_similar(docs: DataFrame, many: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others, by near-equal texts.
 
@@ -299,10 +333,7 @@ def join_similar(docs: DataFrame, many: int = 50, id_col: str = "doc_id", text_c
                      .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs)
     labels = connected_components(known.toDF("a", "b").union(links))
     labelled = written(with_components(led, labels), "labelled-groups")
-    outside = labelled.where("component != main").select("entry", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    rest = labelled.where("node != leader").select("entry", F.col("node").alias("b"), F.col("component").alias("component_b"), "main")
-    apart = (outside.join(rest, "entry").where("component_a != component_b AND (component_b = main OR a < b)")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    apart = written(pairs_apart(labelled, nodes), "pairs-apart")
     labels = connected_components(labels.toDF("a", "b").union(verified(apart, nodes, docs)))
 
     members = written(nodes.select("node", "doc_id").join(labels, "node", "left")
