@@ -147,6 +147,22 @@ def test_pseudonyms_keep_format_and_links(spark, documents):
     assert found[2].text is None and found[3].text == "" and found[5].text == "!!! 123"
 
 
+def test_only_valid_card_numbers_are_replaced(spark):
+    # Invented numbers; the cards are well-known test numbers.
+    card = "4111 1111 1111 1111"
+    texts = ["10 20 30 40 50 60 70", "order 1234567890123456", f"{card} 123", f"2024 {card} 12", "x 378282246310005.",
+             "1001 555-555-0100 7", "12345 12345 123 10.1.2.3", f"{card}, 1 2 3 {card} {card}", " ".join(map(str, range(100, 130)))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r.text, r.n_replaced) for r in personal_data.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    new = found[2][0][:19]
+    assert new != card and re.fullmatch(r"\d{4} \d{4} \d{4} \d{4}", new)
+    assert [found[i] for i in (0, 1, 8)] == [(texts[i], 0) for i in (0, 1, 8)]
+    assert found[2] == (f"{new} 123", 1) and found[3] == (f"2024 {new} 12", 1) and found[7] == (f"{new}, 1 2 3 {new} {new}", 3)
+    assert re.fullmatch(r"x \d{15}\.", found[4][0]) and found[4][0] != texts[4]
+    assert found[5][0].startswith("1001 ") and "555-0100" not in found[5][0] and found[5][1] == 1
+    assert found[6][0].startswith("12345 12345 123 ") and "10.1.2.3" not in found[6][0] and found[6][1] == 1
+
+
 def test_number_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(personal_data.permuted_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "t").alias("p"))
     assert {r.p for r in numbers.collect()} == {f"{i:03}" for i in range(1000)}

@@ -24,8 +24,13 @@ PATTERNS = {
     "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{8,15}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])",
 }
+# A row of numbers with 13 digits or more, up to where other personal data begins; it may hold cards.
+PATTERNS["numbers"] = (r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?!\w)"
+                       rf"(?:[ -](?!{'|'.join(PATTERNS.values())})\d++(?!\w))*+")
+# How cards are written when other numbers stand beside them.
+CARD = r"^[ -]?(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13})$"
+CARD_PARTS = 5
 ANY = "|".join(PATTERNS.values())
 
 
@@ -74,14 +79,50 @@ def with_digits(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, placed, lambda acc: acc["done"])
 
 
+def digits_of(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def passes_luhn(value: Column) -> Column:
+    digits = digits_of(value)
+    return luhn_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.substr(digits, F.length(digits)).cast("int")
+
+
+def card_pseudonym(value: Column, key: str) -> Column:
+    """Another number that passes the Luhn test, written in the same way."""
+    digits = digits_of(value)
+    payload = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    return with_digits(value, F.concat(payload, luhn_digit(payload).cast("string")))
+
+
+def without_cards(numbers: Column, key: str) -> Column:
+    """A row of numbers with its cards replaced, as ``done``, and their count ``n``.
+
+    A card passes the Luhn test. It is the whole row, however that is spaced, or a
+    part of it that is written as cards are. All other numbers stay.
+    """
+    parts = F.split(numbers, "(?=[ -])")
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("n"), F.lit(1).alias("next"))
+
+    def replaced(acc: Column, i: Column) -> Column:
+        ahead = F.transform(F.sequence(F.lit(CARD_PARTS), F.lit(1)), lambda size: F.struct(
+            F.array_join(F.slice(parts, i, size), "").alias("value"), (i + size).alias("next")))
+        card = F.get(F.filter(ahead, lambda c: (c["next"] <= F.size(parts) + 1) & c["value"].rlike(CARD) & passes_luhn(c["value"])), F.lit(0))
+        return (F.when(i < acc["next"], acc)
+                .when(card.isNotNull(), F.struct(F.concat(acc["done"], card_pseudonym(card["value"], key)).alias("done"),
+                                                 (acc["n"] + 1).alias("n"), card["next"].alias("next")))
+                .otherwise(F.struct(F.concat(acc["done"], F.get(parts, i - 1)).alias("done"), acc["n"].alias("n"), (i + 1).alias("next"))))
+
+    whole = F.length(digits_of(numbers)).between(13, 19) & passes_luhn(numbers)
+    return (F.when(whole, F.struct(card_pseudonym(numbers, key).alias("done"), F.lit(1).alias("n")))
+            .otherwise(F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, replaced,
+                                   lambda acc: F.struct(acc["done"].alias("done"), acc["n"].alias("n")))))
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one matched value, by the kind of data it is."""
-    digits = F.regexp_replace(value, r"\D", "")
+    """What stands for one matched value, by the kind of data it is, as ``done``; ``n`` counts what was replaced."""
+    digits = digits_of(value)
     size = F.length(digits)
-    payload, check = F.substr(digits, F.lit(1), size - 1), F.substr(digits, size).cast("int")
-    new_payload = permuted_digits(payload, key, "card")
-    # The distance of the last digit from the right one is kept, so valid numbers stay valid.
-    card = F.concat(new_payload, F.pmod(luhn_digit(new_payload) + check - luhn_digit(payload), F.lit(10)).cast("string"))
     kept = F.greatest(size - 10, F.lit(0))  # a phone's country code
     phone = F.concat(F.substr(digits, F.lit(1), kept), permuted_digits(F.substr(digits, kept + 1), key, "phone"))
     octets = F.split(value, r"\.")
@@ -98,27 +139,27 @@ def pseudonym(value: Column, key: str) -> Column:
     def full(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
 
-    return (F.when(full("secret"), F.concat(F.lit("[SECRET "), tag, F.lit("]")))
-            .when(value.contains("@"), F.concat(F.lit("person-"), tag, F.lit("@example.invalid")))
-            .when(full("ip"), ip)
-            .when(full("date") & (day < DAYS * DAYS), date)
-            .when(full("phone"), with_digits(value, phone))
-            .when(full("card"), with_digits(value, card))
-            .otherwise(with_digits(value, permuted_digits(digits, key, "number"))))
+    new = (F.when(full("secret"), F.concat(F.lit("[SECRET "), tag, F.lit("]")))
+           .when(value.contains("@"), F.concat(F.lit("person-"), tag, F.lit("@example.invalid")))
+           .when(full("ip"), ip)
+           .when(full("date") & (day < DAYS * DAYS), date)
+           .when(full("phone"), with_digits(value, phone))
+           .when(full("date") | full("ssn"), with_digits(value, permuted_digits(digits, key, "number"))))
+    return F.when(new.isNotNull(), F.struct(new.alias("done"), F.lit(1).alias("n"))).otherwise(without_cards(value, key))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in every whole text, and add ``n_replaced``, the number of values replaced.
 
-    Covers e-mail and IP addresses, ISO dates, phone, card and social security
-    numbers, and secrets. Null texts stay null with 0 replaced; other columns pass
+    Covers e-mail and IP addresses, ISO dates, phone and social security numbers,
+    card numbers that pass the Luhn test, and secrets. Null texts stay null with 0 replaced; other columns pass
     through, except an earlier ``n_replaced``, which is overwritten. Rows are handled
     one by one, without a shuffle.
     """
     text = F.col(text_col)
     likely = text.rlike("[0-9@=:]")  # every kind of value has one of these
-    found = docs.withColumn("n_replaced", F.when(likely, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
-    values = F.transform("n_replaced", lambda value: pseudonym(value, key))
-    pieces = F.zip_with(F.split(text, ANY, -1), values, lambda piece, value: F.concat(piece, F.coalesce(value, F.lit(""))))
+    found = docs.withColumn("n_replaced", F.when(likely, F.transform(
+        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))))
+    pieces = F.zip_with(F.split(text, ANY, -1), F.col("n_replaced.done"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
     return (found.withColumn(text_col, F.when(F.size("n_replaced") > 0, F.array_join(pieces, "")).otherwise(text))
-            .withColumn("n_replaced", F.greatest(F.size("n_replaced"), F.lit(0))))
+            .withColumn("n_replaced", F.coalesce(F.aggregate("n_replaced.n", F.lit(0), lambda a, n: a + n), F.lit(0))))
