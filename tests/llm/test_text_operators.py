@@ -107,6 +107,18 @@ def test_quality_rules_against_brute_force(spark, documents):
     assert quality_rules.apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def test_texts_without_common_words_are_not_kept(spark):
+    # Made up: sentences of English words in random order, and word lists in ordinary letters.
+    rnd = random.Random(8)
+    syllable = lambda: rnd.choice("bcdfglmnprst") + rnd.choice("aeiou")
+    sentences = [" ".join(rnd.choice(" ".join(ENGLISH).split()) for _ in range(150)) for _ in range(40)]
+    lists = [" ".join(syllable() + syllable() + syllable() for _ in range(150)) for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "en" if i < 40 else None) for i, t in enumerate(sentences + lists)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs, max_class_distance=1.0).collect()}
+    assert all(found[i].kept for i in range(40))
+    assert all(not found[i].kept and not found[i].base_failed and found[i].common_distance == 1 for i in range(40, 45))
+
+
 def test_line_quality_on_unseen_documents(spark, documents):
     rnd = random.Random(5)
 

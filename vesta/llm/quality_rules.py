@@ -115,16 +115,20 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (root of the divergence in bits, 0 to 1) of the rows of ``p`` from ``q``."""
+    """Jensen-Shannon distance (root of the divergence in bits, 0 to 1) of the rows of ``p`` from ``q``.
+
+    An empty histogram is at distance 1 from any that is not.
+    """
+    one_empty = (p.sum(axis=1) > 0) != (q.sum() > 0)
     p, q = p / np.maximum(p.sum(axis=1, keepdims=True), 1e-12), q / max(q.sum(), 1e-12)
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(q > 0, q * np.log2(q / middle), 0)
-    return np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1))
+    return np.where(one_empty, 1, np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1)))
 
 
 def apply_quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_pct: int = 20, min_chars: int = 400,
-                        max_class_distance: float = 0.25, min_common_words: int = 100, max_common_distance: float = 0.8,
+                        max_class_distance: float = 0.25, min_common_words: int = 100, max_common_distance: float = 0.6,
                         min_reference_texts: int = 20, id_col: str = "doc_id", text_col: str = "text",
                         lang_col: str = "lang") -> DataFrame:
     """Judge every whole text by the base rules and by its distance from the nearest language.
@@ -135,7 +139,8 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 10, max_repeat_pct: in
     is false for base failures, for texts of ``min_chars`` characters or more whose
     character classes are further than ``max_class_distance`` from every language,
     and for texts of ``min_common_words`` words or more whose common words are
-    further than ``max_common_distance``. Without references the base rules alone
+    further than ``max_common_distance``. Both limits lie just above the
+    point that best splits the distances of texts passing the base rules in two groups. Without references the base rules alone
     decide. Null and empty texts fail the base rules; rows are judged one by one.
     """
     measured = written(measure_texts(docs, id_col, text_col, lang_col).withColumn(
