@@ -70,6 +70,14 @@ def test_licence_notices(spark, documents):
     plain = ["\n".join(" ".join(rnd.choice("the a of house tree road with and for green".split()) for _ in range(12)) for _ in range(4))
              for _ in range(60)]
     docs = documents([*plain, plain[0] + "\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.",
-                      "He lost his driving licence."])
-    found = {r.doc_id: r.family for r in licences.find_notices(docs, licences.fit_notices(docs)).collect()}
-    assert found[60] == "MIT" and found[61] == "Apache" and found.pop(62) in ("none", "unknown") and set(found) == {60, 61}
+                      "He lost his driving licence.",
+                      plain[1] + "\n\nRedistribution and use in source and binary forms, with or without\n"
+                      "modification, are permitted provided that the following conditions are met:\n\n" + plain[2],
+                      "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+                      "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+                      "All rights\nreserved.\n" + plain[3] + plain[4] + "\nReleased under the MIT\nLicense."])
+    found = {}
+    for r in licences.find_notices(docs, licences.fit_notices(docs)).collect():
+        found.setdefault(r.doc_id, set()).add(r.family)
+    assert found.pop(62) in ({"none"}, {"unknown"})
+    assert found == {60: {"MIT"}, 61: {"Apache"}, 63: {"BSD"}, 64: {"MPL"}, 65: {"proprietary", "MIT"}}
