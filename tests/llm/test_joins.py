@@ -65,6 +65,14 @@ def test_captures_are_judged_at_fetch_time(spark):
     assert url_lists.filter_captures(captures, events.limit(0)).where("blocked").count() == 0
 
 
+def test_long_passages_are_read_whole(spark):
+    words = [f"w{i}" for i in range(1003)]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    for step in (licences.WINDOW // 2, licences.WINDOW):
+        found = [r.passage.split(" ") for r in licences.windows(docs, "doc_id", "text", step).orderBy("start").collect()]
+        assert max(map(len, found)) == licences.WINDOW and {w for ws in found for w in ws} == set(words)
+
+
 def test_licence_notices(spark, documents):
     rnd = random.Random(7)
     plain = ["\n".join(" ".join(rnd.choice("the a of house tree road with and for green".split()) for _ in range(12)) for _ in range(4))
