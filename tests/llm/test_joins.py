@@ -52,6 +52,19 @@ def test_similar_documents_against_all_pairs(spark, documents, many):
     assert found == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_repeated_rows_do_not_change_the_index_of_crowded_sets(spark):
+    rnd = random.Random(9)
+    shared = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, shared + " " + " ".join(f"v{rnd.randrange(50)}" for _ in range(8))) for i in range(6)]
+    wanted = similarity_join.describe_sets(spark.createDataFrame(rows, "doc_id long, text string")).select("node", "doc_id")
+
+    def index(rows):
+        sets = similarity_join.write_sets(spark.createDataFrame(rows, "doc_id long, text string"), wanted)
+        return sorted(map(tuple, similarity_join.rare_shingles(sets).collect()))
+
+    assert index(rows * 7 + [(0, "another text under the same id")]) == index(rows) != []
+
+
 def test_captures_are_judged_at_fetch_time(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     events = spark.createDataFrame([("Example.com", day(2), True, "spam"), ("example.com", day(5), False, None),

@@ -224,14 +224,21 @@ def linked(shingles_a: bytes, shingles_b: bytes) -> bool:
 
 
 def write_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of each wanted node, made from the text of its document ``doc_id``."""
+    """The shingles of each wanted node once, made from the text of its document ``doc_id``.
+
+    Rows that repeat the id add nothing, whether with the same text or another.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-                [shingle_set(text.as_py(), hashes).tobytes() for text in batch.column(1)], pa.binary())], names=["node", "shingles"])
+            sets = [shingle_set(text.as_py(), hashes) for text in batch.column(1)]
+            own = pa.array([set_number(s) == node for s, node in zip(sets, batch.column(0).to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             names=["node", "shingles"]).filter(own)
 
     sets = written(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(run, "node long, shingles binary"), "shingle-sets")
+    if not sets.groupBy("node").count().where("count > 1").isEmpty():
+        sets = written(sets.dropDuplicates(["node"]), "single-shingle-sets")
     free_shuffles(docs.sparkSession)
     return sets
 
