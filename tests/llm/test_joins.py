@@ -65,6 +65,15 @@ def test_repeated_rows_do_not_change_the_index_of_crowded_sets(spark):
     assert index(rows * 7 + [(0, "another text under the same id")]) == index(rows) != []
 
 
+def test_overlapping_listings_end_on_their_own(spark):
+    day = lambda n: dt.datetime(2026, 1, n)
+    events = spark.createDataFrame([("a.com", day(1), True, "spam"), ("a.com", day(2), True, "ads"), ("a.com", day(4), False, "ads"),
+                                    ("a.com", day(6), False, None), ("a.com", day(6), True, "new"), ("a.com", day(8), False, "new")],
+                                   "domain string, at timestamp, listed boolean, category string")
+    found = {(r.category, r.since.day, r.until.day) for r in url_lists.validity_intervals(events).collect()}
+    assert found == {("spam", 1, 6), ("ads", 2, 4), ("new", 6, 8)}
+
+
 def test_captures_are_judged_at_fetch_time(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     events = spark.createDataFrame([("Example.com", day(2), True, "spam"), ("example.com", day(5), False, None),

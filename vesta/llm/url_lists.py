@@ -17,15 +17,19 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     """Turn dated list entries into intervals.
 
     ``events`` has domain, at, listed (true when the entry is added, false when it is
-    removed) and category. An entry holds from its date until the domain's next one.
-    Of entries of one domain and date, a listing wins over a removal, then the last
-    category in the alphabet. Entries without a domain or date are left out.
+    removed) and category. A listing holds from its date until the next entry of its
+    domain and category, or until a removal without a category, which ends all of the
+    domain's. At one date a listing wins over a removal. Entries without a domain or
+    date are left out.
     """
-    one_each = (events.where("domain IS NOT NULL AND at IS NOT NULL").groupBy(F.lower("domain").alias("domain"), "at")
-                .agg(F.max(F.struct("listed", "category")).alias("entry")))
-    following = Window.partitionBy("domain").orderBy("at")
-    return (one_each.withColumn("until", F.lead("at").over(following)).where("entry.listed")
-            .select("domain", F.col("at").alias("since"), "until", F.col("entry.category").alias("category")))
+    one_each = (events.where("domain IS NOT NULL AND at IS NOT NULL")
+                .select(F.lower("domain").alias("domain"), "at", "listed", "category").distinct())
+    # Removals come first at each date, so that what follows a listing and ends it is later.
+    same_category = Window.partitionBy("domain", "category").orderBy("at", "listed")
+    later = Window.partitionBy("domain").orderBy(F.desc("at"), F.desc("listed")).rowsBetween(Window.unboundedPreceding, -1)
+    all_removed = F.min(F.when(~F.col("listed") & F.col("category").isNull(), F.col("at"))).over(later)
+    return (one_each.withColumn("until", F.least(F.lead("at").over(same_category), all_removed)).where("listed")
+            .select("domain", F.col("at").alias("since"), "until", "category"))
 
 
 def filter_captures(captures: DataFrame, events: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -33,7 +37,8 @@ def filter_captures(captures: DataFrame, events: DataFrame, id_col: str = "page_
     """Judge each capture against the entries active at its fetch time, for its host and all parent domains.
 
     Returns the id, url, fetch time, blocked, and the matched domain, its category
-    and listing date; of several matches the longest domain counts. Captures without
+    and listing date; of several matches the longest domain counts, then the last
+    category in the alphabet. Captures without
     a host or time are not blocked. Captures that repeat id, url and time come out once.
     """
     intervals = written(validity_intervals(events), "list-intervals")
