@@ -14,6 +14,12 @@ from vesta.llm.shared import is_held_out, read_corpus_table, written
 from vesta.session import scratch_path
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without an id a negative one, made from their text."""
+    made = F.lit(-1) - F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2 ** 63 - 1))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language to the predicted one; documents without any language go."""
     model = language.fit_languages(docs.where(~is_held_out(F.col("doc_id"))))
@@ -22,7 +28,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text. Rows without an id cannot be told apart and go."""
+    """Keep one row of each text; rows without an id get one."""
+    docs = with_ids(docs)
     index = exact_dedup.DigestIndex(spark, scratch_path(spark, "pipeline-digests"))
     kept = exact_dedup.deduplicate(docs, index).where("kept").select("doc_id", F.col("text_sha256").alias("kept_text"))
     return (docs.join(written(kept.distinct(), "kept-texts"), "doc_id")
@@ -31,7 +38,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; rows without an id get one."""
+    docs = with_ids(docs)
     found = similarity_join.join_similar(docs)
     return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 

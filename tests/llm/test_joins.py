@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from vesta.llm import licences, similarity_join, url_lists
 from vesta.llm.components import connected_components
 
@@ -65,6 +66,16 @@ def test_repeated_rows_do_not_change_the_index_of_crowded_sets(spark):
     assert index(rows * 7 + [(0, "another text under the same id")]) == index(rows) != []
 
 
+def test_documents_without_an_id_are_kept_once(spark):
+    rows = [(None, "first text"), (None, "first text"), (None, "second text"), (5, "second text"), (None, None), (7, "third")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    for found in (kept, corpus_pipeline.drop_near_copies(spark, kept, "")):
+        ids = {r.text: r.doc_id for r in found.collect()}
+        assert found.count() == 4 and set(ids) == {"first text", "second text", None, "third"}
+        assert ids["second text"] == 5 and ids["third"] == 7 and ids["first text"] < 0
+
+
 def test_overlapping_listings_end_on_their_own(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     events = spark.createDataFrame([("a.com", day(1), True, "spam"), ("a.com", day(2), True, "ads"), ("a.com", day(4), False, "ads"),
