@@ -71,6 +71,18 @@ def test_packing_places_every_token_once(spark, documents, ranks):
     assert packing.pack(docs.limit(0), ranks, end_id=1).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [[1] * 5000, [17] * 5000, [17, 40, 90, 500, 1500] * 1000, list(range(1, 2049)) * 3, []])
+def test_short_pieces_get_no_padding(lengths):
+    sizes = Counter(packing.room_for(n, 2048, 16) for n in lengths)
+    plan = packing.plan_sequences(sizes, 2048, 16)
+    placed = Counter()
+    for repeats, pattern in plan:
+        assert sum(size * n for size, n in pattern.items()) <= 2048
+        placed.update({size: n * repeats for size, n in pattern.items()})
+    assert placed == sizes
+    assert sum(repeats for repeats, _ in plan) <= 1.02 * sum(lengths) / 2048 + 1
+
+
 def test_languages(spark, documents):
     labelled = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(
         [(t, "en") for t in ENGLISH] + [(t, "de") for t in GERMAN] + [(None, "en"), ("x", None)])], "doc_id long, text string, lang string")

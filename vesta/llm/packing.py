@@ -1,9 +1,10 @@
 """Packing of tokenised documents into fixed-length sequences by column generation.
 
 Documents are cut into full sequences and a remainder. Remainders are counted by
-length, in steps of a few tokens. A linear program over patterns (how many
-remainders of each length share a sequence) is solved by column generation: a
-knapsack over the current prices finds the next useful pattern. Rounded patterns
+length: short ones exactly, long ones in steps of a few tokens. For the long ones, a
+linear program over patterns (how many remainders of each length share a sequence) is
+solved by column generation: a knapsack over the current prices finds the next useful
+pattern. Short ones fill the room left there, then sequences of their own. Patterns
 are then handed to the documents by their rank within each length.
 """
 
@@ -26,12 +27,20 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "rank_in_part long")
 
 
+def is_short(length: int, capacity: int) -> bool:
+    return 8 * length <= capacity
+
+
+def room_for(length: int, capacity: int, step: int) -> int:
+    return length if is_short(length, capacity) else -(-length // step) * step
+
+
 def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacity: int, step: int,
                   with_ids: bool, id_col: str, text_col: str) -> DataFrame:
     """Tokenise every text, append ``end_id`` and cut it into pieces of at most ``capacity`` ids.
 
-    ``size`` is a piece's length in steps, rounded up; ``rank_in_part`` numbers the
-    pieces of one size within the task ``part``.
+    ``size`` is the room that a piece gets: its length, in long pieces rounded up to
+    whole steps. ``rank_in_part`` numbers the pieces of one size within the task ``part``.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
     names = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
@@ -46,7 +55,7 @@ def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacit
                 ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity].tobytes()
-                    size = -(-(len(piece) // 4) // step)
+                    size = room_for(len(piece) // 4, capacity, step)
                     row = (doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), size, part, seen[size])
                     rows.append(row + (piece,) * with_ids)
                     seen[size] += 1
@@ -121,6 +130,30 @@ def plan_patterns(counts: dict[int, int], capacity: int, excess: float = 0.002,
     return plan
 
 
+def plan_sequences(counts: dict[int, int], capacity: int, step: int) -> list[tuple[int, dict[int, int]]]:
+    """Patterns for pieces of all sizes: long ones as planned in steps, short ones in what room is left, largest first."""
+    short = {s: counts[s] for s in sorted(counts, reverse=True) if is_short(s, capacity)}
+    long = plan_patterns({s // step: n for s, n in counts.items() if s not in short}, capacity // step)
+    waiting = [(n, {s * step: k for s, k in pattern.items()}) for n, pattern in long]
+    waiting.append((sum(short.values()), {}))  # as many sequences as short pieces could need
+    plan = []
+    for repeats, pattern in waiting:
+        while repeats:
+            room, added = capacity - sum(s * k for s, k in pattern.items()), {}
+            for size, left in short.items():
+                if n := min(left, room // size):
+                    added[size] = n
+                    room -= n * size
+            times = min([repeats, *(short[s] // n for s, n in added.items())])
+            for size, n in added.items():
+                short[size] -= n * times
+            if not pattern and not added:
+                break
+            plan.append((times, pattern | added))
+            repeats -= times
+    return plan
+
+
 def pack(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int = 2048, step: int = 16,
          with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
@@ -131,15 +164,15 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int = 20
     the ids themselves in that form. A null or empty text is the end id alone.
     Rows that repeat a document are packed as often as they occur.
     """
-    spark, capacity = docs.sparkSession, length // step
-    pieces = written(cut_documents(docs, ranks, end_id, capacity * step, step, with_ids, id_col, text_col), "token-pieces")
+    spark, capacity = docs.sparkSession, length // step * step
+    pieces = written(cut_documents(docs, ranks, end_id, capacity, step, with_ids, id_col, text_col), "token-pieces")
     by_part = pieces.groupBy("part", "size").count()
     earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = by_part.select("part", "size", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     counts = {r["size"]: r["n"] for r in by_part.groupBy("size").agg(F.sum("count").alias("n")).collect()}
 
     slots, used, first_sequence = [], Counter(), 0
-    for repeats, pattern in plan_patterns(counts, capacity):
+    for repeats, pattern in plan_sequences(counts, capacity, step):
         place = 0
         for size, n in pattern.items():
             slots.append((size, used[size], used[size] + n * repeats, first_sequence, n, place))
