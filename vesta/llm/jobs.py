@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesta.llm import bpe, exact_dedup, language, licences, line_quality, packing, personal_data, quality_rules, similarity_join, tokens
+from vesta.llm import (bpe, clustering, exact_dedup, language, licences, line_quality, packing, personal_data, quality_rules,
+                       sharding, similarity_join, tokens, vector_codes)
 from vesta.llm.shared import is_held_out, read_corpus_table
 from vesta.session import scratch_path
 
@@ -82,3 +83,19 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in the paragraphs of all documents, with their families."""
     docs = read_corpus_table(spark, folder, "documents")
     return licences.find_notices(docs, licences.fit_notices(docs))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings and the errors they make."""
+    return vector_codes.compress_vectors(read_corpus_table(spark, folder, "embeddings"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document among 40 shards, and its shard if there were one more."""
+    tree, grown = (sharding.shard_tree(shards, planned=40) for shards in (40, 41))
+    return sharding.place_documents(read_corpus_table(spark, folder, "documents"), tree, grown)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in 40 clusters, with their distances."""
+    return clustering.cluster_vectors(read_corpus_table(spark, folder, "embeddings"))

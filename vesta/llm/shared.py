@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class RoundTable:
+    """A working table that an iterative job replaces as a whole in every round.
+
+    Its versions are files in the shared work folder, so a round outlives lost
+    executors. A version is dropped with its files once the next one is complete.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.database, self.version = spark, f"{name}_{uuid.uuid4().hex[:12]}", 0
+        spark.sql(f"CREATE DATABASE {self.database} LOCATION '{scratch_path(spark, name)}'")
+
+    def replace(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write the next version, drop the one before, and return a reader of the new one."""
+        writer = df.write.format("parquet")
+        (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(f"{self.database}.v{self.version + 1}")
+        self.version += 1
+        if self.version > 1:
+            self.spark.sql(f"DROP TABLE {self.database}.v{self.version - 1}")
+        return self.spark.table(f"{self.database}.v{self.version}")
+
+
 def is_held_out(doc_id: Column) -> Column:
     """True for the quarter of ids that no model may learn from: crc32 of the id as text, mod 4, is 2."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
