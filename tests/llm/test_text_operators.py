@@ -1,13 +1,18 @@
+import contextlib
+import datetime as dt
 import hashlib
+import io
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from vesta.llm import bpe, exact_dedup, language, line_quality, packing, personal_data, quality_rules, tokens
+from vesta.llm.shared import bounded_sample
 from vesta.session import scratch_path
 
 # Made up for the tests: short texts in two languages, and noisy ones.
@@ -155,9 +160,31 @@ def test_exact_copies_over_two_batches(spark, documents):
     batch = spark.createDataFrame([(100, "x"), (101, "new"), (102, "new")], "doc_id long, text string")
     second = {r.doc_id: (r.keep_id, r.kept) for r in exact_dedup.deduplicate(batch, again).collect()}
     assert second == {100: (2, False), 101: (102, False), 102: (102, True)}
+    repeated = exact_dedup.deduplicate(batch, again).collect()
+    assert {r.doc_id: (r.keep_id, r.kept) for r in repeated} == second
+    assert not any(r.kept for r in exact_dedup.deduplicate(batch, again, batch_id="delivered again").collect())
     assert exact_dedup.deduplicate(batch.limit(0), again).count() == 0
 
 
+def test_a_failed_batch_is_repeated_with_the_same_verdicts(spark, documents, monkeypatch):
+    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "test-index"), buckets=4)
+    docs = documents(["x", "y", "x"])
+    append = index.append
+
+    def append_half(entries):
+        append(entries.where("hex(digest) < '8'"))
+        raise RuntimeError("lost while writing")
+
+    monkeypatch.setattr(index, "append", append_half)
+    with pytest.raises(RuntimeError):
+        exact_dedup.deduplicate(docs, index)
+    monkeypatch.setattr(index, "append", append)
+    got = {(r.doc_id, r.keep_id, r.kept) for r in exact_dedup.deduplicate(docs, index).collect()}
+    fresh = exact_dedup.DigestIndex(spark, scratch_path(spark, "test-index"), buckets=4)
+    assert got == {(r.doc_id, r.keep_id, r.kept) for r in exact_dedup.deduplicate(docs, fresh).collect()}
+    assert index.entries().groupBy("digest").count().where("count > 1").count() == 0
+
+
 def test_pseudonyms_keep_format_and_links(spark, documents):
     # Invented personal data.
     card, phone, date = "4111 1111 1111 1111", "+1 (555) 555-0100", "2024-02-29"
@@ -187,6 +214,49 @@ def test_only_valid_card_numbers_are_replaced(spark):
     assert found[6][0].startswith("12345 12345 123 ") and "10.1.2.3" not in found[6][0] and found[6][1] == 1
 
 
+def test_very_long_values_are_read_in_one_pass(spark):
+    # Made up for the test: an address with 100,000 domain parts, and 100,000 numbers with a test card at either end.
+    card = "4111 1111 1111 1111"
+    texts = ["a@b" + ".c" * 100_000, " ".join([card, *["12 345"] * 50_000, card])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    started = time.monotonic()
+    mail, numbers = personal_data.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    assert time.monotonic() - started < 60
+    assert re.fullmatch(r"person-\w+@example\.invalid", mail.text) and mail.n_replaced == 1
+    assert numbers.n_replaced == 2 and numbers.text[19:-19] == texts[1][19:-19] and numbers.text[:19] == numbers.text[-19:] != card
+
+
+def test_dates_stay_dates_and_invalid_ones_stay_as_they_are(spark):
+    days = ["1900-01-01", "2099-12-31", "2000-02-29", "2023-02-30", "1999-13-01"]
+    docs = spark.createDataFrame([(i, f"on {d}.") for i, d in enumerate(days)], "doc_id long, text string")
+    found = [r.text[3:-1] for r in personal_data.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert found[3:] == days[3:] and all(new != old and dt.date.fromisoformat(new) for new, old in zip(found[:3], days))
+    every = spark.range(73_049).select(personal_data.permuted(F.col("id"), *personal_data.DAYS, F.lit("k"), "date").alias("p"))
+    assert every.where("p between 0 and 73048").distinct().count() == 73_049
+
+
+def test_the_key_is_needed_and_in_no_plan(spark, documents):
+    docs = documents(["call 555-555-0100"]).withColumn("n_replaced", F.lit("kept by another name"))
+    found = personal_data.pseudonymise(docs, "very-secret-key", count_col="n_values")
+    found.collect()
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain("extended")
+        found.explain("codegen")
+    assert "regexp" in plan.getvalue() and "very-secret-key" not in plan.getvalue()
+    assert found.columns == [*docs.columns, "n_values"]
+    with pytest.raises(ValueError):
+        personal_data.pseudonymise(docs, "")
+
+
+def test_samples_of_tables_far_above_their_size(spark):
+    big = spark.range(3_000_000)
+    assert bounded_sample(big, "id", 2).count() < 20
+    assert 700 < bounded_sample(big, "id", 1000).count() < 1300
+    assert 700 < bounded_sample(big.selectExpr("cast(null as long) as id"), "id", 1000).count() < 1300
+    assert bounded_sample(big.limit(5), "id", 5).count() == 5
+
+
 def test_number_permutation_is_one_to_one(spark):
-    numbers = spark.range(1000).select(personal_data.permuted_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "t").alias("p"))
+    numbers = spark.range(1000).select(personal_data.permuted_digits(F.lpad(F.col("id").cast("string"), 3, "0"), F.lit("k"), "t").alias("p"))
     assert {r.p for r in numbers.collect()} == {f"{i:03}" for i in range(1000)}

@@ -7,6 +7,8 @@ read from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def pseudonym_key() -> str:
-    """The secret that pseudonyms depend on, from PSEUDONYM_KEY; without it anyone could recompute them."""
-    return os.environ.get("PSEUDONYM_KEY", "no secret")
+    """The secret that pseudonyms depend on, from PSEUDONYM_KEY.
+
+    Without it, a new random one for this process: pseudonyms then match within its results only.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +61,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which row of its text stays; starts a new digest index."""
-    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "digest-index"))
-    return exact_dedup.deduplicate(read_corpus_table(spark, folder, "documents"), index)
+    docs = read_corpus_table(spark, folder, "documents")
+    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "digest-index"), exact_dedup.buckets_for(docs.count()))
+    return exact_dedup.deduplicate(docs, index)
 
 
 def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

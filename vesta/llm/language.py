@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -30,18 +30,19 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-                  max_docs: int = 20_000, max_words: int = 60_000) -> LanguageModel:
+                  max_docs: int = 20_000, max_words: int = 15_000) -> LanguageModel:
     """Learn a model from rows with a text and a language.
 
     Fits on a hash sample of about ``max_docs`` rows at most, and keeps the
-    ``max_words`` most frequent pairs of word and language; the n-grams are those
-    of the kept words.
+    ``max_words`` most frequent words of each language; the n-grams are those of
+    the kept words.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     words = F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")
     counts = (bounded_sample(usable, id_col, max_docs).select(F.col(lang_col).alias("lang"), words)
-              .where("word != ''").groupBy("lang", "word").count().where("length(word) <= 40")
-              .orderBy(F.desc("count"), "word", "lang").limit(max_words).collect())
+              .where("word != ''").groupBy("lang", "word").count()
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+              .where(F.col("place") <= max_words).orderBy("place", "lang").collect())
     languages = sorted({r["lang"] for r in counts})
     column = {lang: i for i, lang in enumerate(languages)}
     seen = {"word": defaultdict(lambda: np.zeros(len(languages))), "gram": defaultdict(lambda: np.zeros(len(languages)))}
@@ -109,14 +110,15 @@ def best_language(text: str | None, scores: WordScores) -> tuple[str, float]:
     return scores.model.languages[int(total.argmax())], float(odds.max() / odds.sum())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1), the predicted language of every whole text.
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                       names: tuple[str, str] = ("lang_pred", "lang_score")) -> DataFrame:
+    """Add two columns called ``names``: the predicted language of every whole text and its score (0 to 1).
 
     Null texts and texts without a letter get ``und`` and 0. Ties go to the language
     first in the alphabet. Each row is judged by itself; other columns pass through,
     except earlier ones of the two names, which are replaced.
     """
-    docs = docs.drop("lang_pred", "lang_score")
+    docs = docs.drop(*names)
     shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             found = [best_language(text.as_py(), scores) for text in batch.column(place)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.float64())],
-                                             names=[*batch.schema.names, "lang_pred", "lang_score"])
+                                             names=[*batch.schema.names, *names])
 
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField(names[0], StringType()), StructField(names[1], DoubleType())])
     return docs.mapInArrow(run, schema)

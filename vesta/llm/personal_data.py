@@ -2,7 +2,8 @@
 
 Numbers and dates are permuted by a keyed Feistel network within their own
 format: a card number stays a card number, a date a date. Equal values get equal
-pseudonyms in every document, and different values different ones.
+pseudonyms in every document, and different values different ones. Whoever knows
+the key can undo them, so it is kept out of query plans and their logs.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-FIRST_DAY, DAYS = "1900-01-01", 270  # dates up to 270 * 270 days later are permuted, until August 2099
+FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days later it is 2100
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # What counts as personal data; at one place the first that matches is taken.
 PATTERNS = {
     "secret": r"""(?i:\b(?:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?["']?)[\w+/.-]{8,}["']?|\bAKIA[0-9A-Z]{16}\b""",
-    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d.]*\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{8,15}(?!\d)",
@@ -34,12 +35,12 @@ CARD_PARTS = 5
 ANY = "|".join(PATTERNS.values())
 
 
-def keyed(key: str, *parts: Column) -> Column:
+def keyed(key: Column, *parts: Column) -> Column:
     """A keyed 60-bit number of the parts."""
-    return F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), *parts), 256), 1, 15), 16, 10).cast("long")
+    return F.conv(F.substring(F.sha2(F.concat_ws("|", key, *parts), 256), 1, 15), 16, 10).cast("long")
 
 
-def permuted(number: Column, high: Column | int, low: Column | int, key: str, kind: str) -> Column:
+def permuted(number: Column, high: Column | int, low: Column | int, key: Column, kind: str) -> Column:
     """A keyed permutation of the numbers below ``high * low``: halves are shifted in turn by a hash of the other."""
     high, low = (F.lit(x).cast("long") if isinstance(x, int) else x for x in (high, low))
     start = F.struct(F.floor(number / low).cast("long").alias("high"), F.pmod(number, low).alias("low"))
@@ -52,7 +53,7 @@ def permuted(number: Column, high: Column | int, low: Column | int, key: str, ki
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, shifted, lambda half: half["high"] * low + half["low"])
 
 
-def permuted_digits(digits: Column, key: str, kind: str) -> Column:
+def permuted_digits(digits: Column, key: Column, kind: str) -> Column:
     """A keyed permutation of the strings of as many digits (18 at most)."""
     size = F.length(digits)
     low = F.pow(F.lit(10), F.floor(size / 2)).cast("long")
@@ -88,38 +89,45 @@ def passes_luhn(value: Column) -> Column:
     return luhn_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.substr(digits, F.length(digits)).cast("int")
 
 
-def card_pseudonym(value: Column, key: str) -> Column:
+def card_pseudonym(value: Column, key: Column) -> Column:
     """Another number that passes the Luhn test, written in the same way."""
     digits = digits_of(value)
     payload = permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     return with_digits(value, F.concat(payload, luhn_digit(payload).cast("string")))
 
 
-def without_cards(numbers: Column, key: str) -> Column:
+def without_cards(numbers: Column, key: Column) -> Column:
     """A row of numbers with its cards replaced, as ``done``, and their count ``n``.
 
     A card passes the Luhn test. It is the whole row, however that is spaced, or a
-    part of it that is written as cards are. All other numbers stay.
+    part of it that is written as cards are. All other numbers stay. The work grows
+    with the length of the row: each number is marked with a letter that tells how many
+    numbers a card starting there takes (a: none), and one pattern then cuts the
+    marked row into cards and other numbers from left to right.
     """
-    parts = F.split(numbers, "(?=[ -])")
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("n"), F.lit(1).alias("next"))
-
-    def replaced(acc: Column, i: Column) -> Column:
-        ahead = F.transform(F.sequence(F.lit(CARD_PARTS), F.lit(1)), lambda size: F.struct(
-            F.array_join(F.slice(parts, i, size), "").alias("value"), (i + size).alias("next")))
-        card = F.get(F.filter(ahead, lambda c: (c["next"] <= F.size(parts) + 1) & c["value"].rlike(CARD) & passes_luhn(c["value"])), F.lit(0))
-        return (F.when(i < acc["next"], acc)
-                .when(card.isNotNull(), F.struct(F.concat(acc["done"], card_pseudonym(card["value"], key)).alias("done"),
-                                                 (acc["n"] + 1).alias("n"), card["next"].alias("next")))
-                .otherwise(F.struct(F.concat(acc["done"], F.get(parts, i - 1)).alias("done"), acc["n"].alias("n"), (i + 1).alias("next"))))
-
+    def mark(parts: Column, i: Column) -> Column:
+        found = F.lit("a")
+        for size in range(1, CARD_PARTS + 1):
+            card = F.array_join(F.slice(parts, i + 1, F.lit(size)), "")
+            found = F.when((i + size <= F.size(parts)) & card.rlike(CARD) & passes_luhn(card), "abcdef"[size]).otherwise(found)
+        return found
+
+    def marked(parts: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda part, i: F.concat(mark(parts, i), part)), "")
+
+    one = "[a-f][^a-f]*+"
+    cut = "|".join(f"{'abcdef'[size]}[^a-f]*+(?:{one}){{{max(size - 1, 0)}}}" for size in range(CARD_PARTS + 1))
+    # A function's argument is worked out once; an expression used in it would be for every number.
+    pieces = F.flatten(F.transform(F.array(F.split(numbers, "(?=[ -])")), lambda parts: F.regexp_extract_all(marked(parts), F.lit(cut), F.lit(0))))
+    replaced = F.transform(F.array(pieces), lambda found: F.struct(
+        F.array_join(F.transform(found, lambda piece: F.when(piece.startswith("a"), F.substring(piece, 2, 2 ** 31 - 1)).otherwise(
+            card_pseudonym(F.regexp_replace(piece, "[a-f]", ""), key))), "").alias("done"),
+        F.size(F.filter(found, lambda piece: ~piece.startswith("a"))).alias("n")))
     whole = F.length(digits_of(numbers)).between(13, 19) & passes_luhn(numbers)
-    return (F.when(whole, F.struct(card_pseudonym(numbers, key).alias("done"), F.lit(1).alias("n")))
-            .otherwise(F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, replaced,
-                                   lambda acc: F.struct(acc["done"].alias("done"), acc["n"].alias("n")))))
+    return F.when(whole, F.struct(card_pseudonym(numbers, key).alias("done"), F.lit(1).alias("n"))).otherwise(F.get(replaced, F.lit(0)))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """What stands for one matched value, by the kind of data it is, as ``done``; ``n`` counts what was replaced."""
     digits = digits_of(value)
     size = F.length(digits)
@@ -133,8 +141,8 @@ def pseudonym(value: Column, key: str) -> Column:
                                                       F.floor(acc["rest"] / n).cast("string")).alias("done"),
                                              F.pmod(acc["rest"], n.cast("long")).alias("rest")), lambda acc: acc["done"])
     day = F.datediff(F.try_to_date(value), F.lit(FIRST_DAY).cast("date")).cast("long")
-    date = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day, DAYS, DAYS, key, "date").cast("int")).cast("string")
-    tag = F.substring(F.sha2(F.concat_ws("|", F.lit(key), value), 256), 1, 16)
+    date = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day, *DAYS, key, "date").cast("int")).cast("string")
+    tag = F.substring(F.sha2(F.concat_ws("|", key, value), 256), 1, 16)
 
     def full(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -142,24 +150,31 @@ def pseudonym(value: Column, key: str) -> Column:
     new = (F.when(full("secret"), F.concat(F.lit("[SECRET "), tag, F.lit("]")))
            .when(value.contains("@"), F.concat(F.lit("person-"), tag, F.lit("@example.invalid")))
            .when(full("ip"), ip)
-           .when(full("date") & (day < DAYS * DAYS), date)
+           .when(full("date") & day.isNotNull(), date)
            .when(full("phone"), with_digits(value, phone))
-           .when(full("date") | full("ssn"), with_digits(value, permuted_digits(digits, key, "number"))))
+           .when(full("ssn"), with_digits(value, permuted_digits(digits, key, "number"))))
     return F.when(new.isNotNull(), F.struct(new.alias("done"), F.lit(1).alias("n"))).otherwise(without_cards(value, key))
 
 
-def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """Replace personal data in every whole text, and add ``n_replaced``, the number of values replaced.
+def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
+    """Replace personal data in every whole text, and add ``count_col``, the number of values replaced.
 
-    Covers e-mail and IP addresses, ISO dates, phone and social security numbers,
-    card numbers that pass the Luhn test, and secrets. Null texts stay null with 0 replaced; other columns pass
-    through, except an earlier ``n_replaced``, which is overwritten. Rows are handled
-    one by one, without a shuffle.
+    Covers e-mail and IP addresses, valid ISO dates, phone and social security numbers,
+    card numbers that pass the Luhn test, and secrets. Null texts stay null with 0
+    replaced; other columns pass through, except an earlier ``count_col``, which is
+    overwritten. Rows are handled one by one, without a shuffle. The key must not be empty.
     """
-    text = F.col(text_col)
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    columns = [c for c in docs.columns if c != count_col]
+    text, secret, found = (F.col(c) for c in (text_col, "key of pseudonyms", "values found"))
     likely = text.rlike("[0-9@=:]")  # every kind of value has one of these
-    found = docs.withColumn("n_replaced", F.when(likely, F.transform(
-        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))))
-    pieces = F.zip_with(F.split(text, ANY, -1), F.col("n_replaced.done"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    return (found.withColumn(text_col, F.when(F.size("n_replaced") > 0, F.array_join(pieces, "")).otherwise(text))
-            .withColumn("n_replaced", F.coalesce(F.aggregate("n_replaced.n", F.lit(0), lambda a, n: a + n), F.lit(0))))
+    # As a subquery over a row of data the key never becomes a literal, which plans would show.
+    keys = docs.sparkSession.createDataFrame([(key,)], "key string")
+    replaced = (docs.withColumn("key of pseudonyms", keys.select("key").scalar())
+                .withColumn("values found", F.when(likely, F.transform(
+                    F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, secret)))))
+    pieces = F.zip_with(F.split(text, ANY, -1), found["done"], lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
+    new_text = F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)
+    return replaced.select(*[new_text.alias(c) if c == text_col else docs[c] for c in columns],
+                           F.coalesce(F.aggregate(found["n"], F.lit(0), lambda a, n: a + n), F.lit(0)).alias(count_col))

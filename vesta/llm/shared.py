@@ -56,12 +56,16 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, most: int, seed: int = 7) -> DataFrame:
-    """A repeatable sample of about ``most`` rows at most, picked by a hash of ``key``."""
+    """A sample of about ``most`` rows at most, at any table size.
+
+    Rows are picked by a hash of ``key`` and so repeatably; rows without a key are drawn at random.
+    """
     rows = df.count()
     if rows <= most:
         return df
-    parts = 1_000_000
-    return df.where(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(parts)) < int(parts * most / rows))
+    share = most / rows
+    by_key = F.xxhash64(F.lit(seed), F.col(key)) < int(share * 2 ** 64) - 2 ** 63
+    return df.where(F.when(F.col(key).isNull(), F.rand(seed) < share).otherwise(by_key))
 
 
 def free_shuffles(spark: SparkSession) -> None:
