@@ -21,20 +21,27 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language to the predicted one; documents without any language go."""
+    """Set each document's language to the predicted one; documents without any language go.
+
+    Where no labelled text is there to learn from, documents with a letter stay as they are.
+    """
     model = language.fit_languages(docs.where(~is_held_out(F.col("doc_id"))))
-    return (language.identify_languages(docs, model).where("lang_pred != 'und'")
-            .withColumn("lang", F.col("lang_pred")).drop("lang_pred", "lang_score"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted, score = "predicted language", "score of language"
+    return (language.identify_languages(docs, model, names=(predicted, score)).where(F.col(predicted) != "und")
+            .withColumn("lang", F.col(predicted)).drop(predicted, score))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text; rows without an id get one."""
     docs = with_ids(docs)
-    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "pipeline-digests"))
-    kept = exact_dedup.deduplicate(docs, index).where("kept").select("doc_id", F.col("text_sha256").alias("kept_text"))
-    return (docs.join(written(kept.distinct(), "kept-texts"), "doc_id")
-            .where(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256) == F.col("kept_text"))
-            .drop("kept_text").dropDuplicates(["doc_id", "text"]))
+    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "pipeline-digests"), exact_dedup.buckets_for(docs.count()))
+    verdicts = exact_dedup.deduplicate(docs, index)
+    kept = written(verdicts.where("kept").select("doc_id", "text_sha256").distinct(), "kept-texts")
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
+    return (docs.join(kept, (docs["doc_id"] == kept["doc_id"]) & (digest == kept["text_sha256"]), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms and count the characters anew."""
-    return (personal_data.pseudonymise(docs, jobs.pseudonym_key()).drop("n_replaced")
+    return (personal_data.pseudonymise(docs, jobs.pseudonym_key(), count_col="values replaced").drop("values replaced")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
