@@ -2,16 +2,16 @@
 
 Stored questions are weighted by IDF squared (``doc_idf_power=2``) and queries
 by IDF once, so the ranking score of a query equal to a stored question is
-usually below 1. Retrieval is exact: every stored question that shares a term
-with a query is scored.
+usually below 1.
 
 Scale notes. Queries are scored once per distinct cleaned text, so a question
-asked by millions of users costs one scoring. When the postings table is small
-enough it is broadcast and the whole scoring (term counts, weighting, join,
-per-text sum and top-1) runs inside the partitions of the distinct texts with
-no further shuffle. Beyond that size the join shuffles on the term, and terms
-with very many postings are split into slices so no single task receives all
-pairs of a hot term.
+asked by millions of users costs one scoring. The best match is exact but scores
+few pairs: what the common terms of a query can add to any score is bounded, so
+that only stored questions sharing its rarer terms are looked up. When the postings
+table is small enough it is broadcast and the search runs inside the partitions of
+the distinct texts with no further shuffle. Beyond that size the join shuffles on
+the term, and terms with very many postings are split into slices so no single
+task receives all pairs of a hot term.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vesta.functions.text import clean_content
+from vesta.functions.text import clean_content, terms
 from vesta.operators.tfidf import fit_idf, term_counts, vectorize, weigh
 from vesta.session import checkpoint_root
 
 # Score precision used when comparing candidates; ties then go to the lowest id.
 SCORE_DECIMALS = 9
+# Scores this close may round to the same value.
+SCORE_MARGIN = 1e-8
+# Stored questions scored first for each query, and how many of its rarest terms they are found by.
+SEEDS, SEED_TERMS = 25, 2
 
 
 @dataclass
@@ -100,27 +104,27 @@ def load_index(spark: SparkSession, path: str) -> FaqIndex:
     )
 
 
+def matching_postings(index: FaqIndex, wanted: DataFrame) -> DataFrame:
+    """Every row of ``wanted`` with each posting of its term, as ``faq_id`` and ``stored_weight``."""
+    postings = index.postings.select("faq_id", "term", F.col("weight").alias("stored_weight"))
+    if index.n_postings() <= index.max_broadcast_postings:
+        return wanted.join(F.broadcast(postings), "term")
+    # Split each hot term's postings into slices by faq_id and send every
+    # query row of that term to each slice. The hot-term list is bounded by
+    # n_postings / slice_rows rows, so it is safe to broadcast.
+    hot = F.broadcast(index.question_idf.filter(F.col("df") > index.slice_rows)
+                      .select("term", F.ceil(F.col("df") / index.slice_rows).cast("int").alias("_n")))
+    sliced = (postings.join(hot, "term", "left")
+              .withColumn("_s", F.pmod(F.xxhash64("faq_id"), F.coalesce("_n", F.lit(1))).cast("int")).drop("_n"))
+    everywhere = (wanted.join(hot, "term", "left")
+                  .withColumn("_s", F.explode(F.sequence(F.lit(0), F.coalesce("_n", F.lit(1)) - 1))).drop("_n"))
+    return everywhere.join(sliced, ["term", "_s"]).drop("_s")
+
+
 def cosine_scores(index: FaqIndex, qvec: DataFrame, key: str) -> DataFrame:
     """``(key, faq_id, score)`` for every query and stored question sharing a term."""
-    q = qvec.select(key, "term", F.col("weight").alias("_qw"))
-    if index.n_postings() <= index.max_broadcast_postings:
-        d = F.broadcast(index.postings.select("faq_id", "term", F.col("weight").alias("_dw")))
-        pairs = q.join(d, "term")
-    else:
-        # Split each hot term's postings into slices by faq_id and send every
-        # query row of that term to each slice. The hot-term list is bounded by
-        # n_postings / slice_rows rows, so it is safe to broadcast.
-        hot = F.broadcast(index.question_idf
-                          .filter(F.col("df") > index.slice_rows)
-                          .select("term", F.ceil(F.col("df") / index.slice_rows).cast("int").alias("_n")))
-        d = (index.postings.join(hot, "term", "left")
-             .select("faq_id", "term", F.col("weight").alias("_dw"),
-                     F.pmod(F.xxhash64("faq_id"), F.coalesce("_n", F.lit(1))).cast("int").alias("_s")))
-        qs = (q.join(hot, "term", "left")
-              .select(key, "term", "_qw",
-                      F.explode(F.sequence(F.lit(0), F.coalesce("_n", F.lit(1)) - 1)).alias("_s")))
-        pairs = qs.join(d, ["term", "_s"])
-    return pairs.groupBy(key, "faq_id").agg(F.sum(F.col("_qw") * F.col("_dw")).alias("score"))
+    return (matching_postings(index, qvec).groupBy(key, "faq_id")
+            .agg(F.sum(F.col("weight") * F.col("stored_weight")).alias("score")))
 
 
 def top_match(scores: DataFrame, key: str) -> DataFrame:
@@ -131,6 +135,56 @@ def top_match(scores: DataFrame, key: str) -> DataFrame:
                   .select(key, (-F.col("_b.neg_id")).alias("faq_id"), F.col("_b.s").alias("score")))
 
 
+def pair_scores(index: FaqIndex, qvec: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """``(key, faq_id, score)`` for given pairs of a query and a stored question."""
+    vector = F.collect_list(F.struct("term", "weight"))
+    stored = index.postings.groupBy("faq_id").agg(vector.alias("_stored"))
+    if index.n_postings() <= index.max_broadcast_postings:
+        stored = F.broadcast(stored)
+    asked = qvec.groupBy(key).agg(F.map_from_entries(vector).alias("_asked"))
+    score = F.aggregate("_stored", F.lit(0.0), lambda total, t: total + t["weight"] * F.coalesce(F.col("_asked")[t["term"]], F.lit(0.0)))
+    return pairs.join(asked, key).join(stored, "faq_id").select(key, "faq_id", score.alias("score"))
+
+
+def closest_questions(index: FaqIndex, qvec: DataFrame, key: str, max_loss: float = 0.0) -> DataFrame:
+    """``(key, faq_id, score)``: the best stored question of every query vector, or one at most ``max_loss`` below it.
+
+    A few stored questions that share the query's two rarest terms are scored first; the
+    best of them sets a floor. Vectors have unit length, so a query's common terms alone
+    add at most their norm, and at most their weights times the highest stored ones.
+    Where that stays below the floor, their postings are never read: a better question
+    must share one of the rarer terms. What those leave open is bounded in the same way, and
+    only pairs that can still reach the floor are scored in full.
+    """
+    common = index.postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n"), F.max("weight").alias("_top"))
+    by_rarity = Window.partitionBy(key).orderBy("_n", "term")
+    onwards = by_rarity.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ranked = (qvec.join(common, "term")
+              .select(key, "term", "weight", F.row_number().over(by_rarity).alias("_place"),
+                      F.sum(F.col("weight") * F.col("weight")).over(onwards).alias("_square"),
+                      F.sum(F.col("weight") * F.col("_top")).over(onwards).alias("_sum"))
+              .withColumn("_reach", F.least(F.sqrt("_square"), "_sum"))
+              .checkpoint())
+    best_first = Window.partitionBy(key).orderBy(F.desc("score"), "faq_id")
+    first = (cosine_scores(index, ranked.where(F.col("_place") <= SEED_TERMS), key)
+             .withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") <= SEEDS).select(key, "faq_id"))
+    seeds = pair_scores(index, ranked, first, key).checkpoint()
+    floors = seeds.groupBy(key).agg((F.max("score") + max_loss - SCORE_MARGIN).alias("_floor"))
+    left_out = F.col("_reach") < F.col("_floor")
+    whole = Window.partitionBy(key)
+    needed = (ranked.join(floors, key)
+              .withColumn("_rest", F.coalesce(F.max(F.when(left_out, F.col("_reach"))).over(whole), F.lit(0.0)))
+              .withColumn("_rest_square", F.coalesce(F.max(F.when(left_out, F.col("_square"))).over(whole), F.lit(0.0)))
+              .where(~left_out))
+    open_part = F.least("_rest", F.sqrt(F.col("_rest_square") * F.greatest(F.lit(0.0), 1 - F.col("_stored_square"))))
+    likely = (matching_postings(index, needed).groupBy(key, "faq_id")
+              .agg(F.sum(F.col("weight") * F.col("stored_weight")).alias("_part"),
+                   F.sum(F.col("stored_weight") * F.col("stored_weight")).alias("_stored_square"),
+                   *[F.first(c).alias(c) for c in ("_floor", "_rest", "_rest_square")])
+              .where(F.col("_part") + open_part >= F.col("_floor")).select(key, "faq_id"))
+    return top_match(pair_scores(index, ranked, likely, key).unionByName(seeds), key)
+
+
 @dataclass
 class Matches:
     """Per-row matches plus the per-text intermediates they came from."""
@@ -141,8 +195,8 @@ class Matches:
     best: DataFrame       # qtext, faq_id, score for texts with a positive score
 
 
-def match_texts(index: FaqIndex, queries: DataFrame, key: str, text_col: str) -> Matches:
-    """Best stored question for each row of ``queries``.
+def match_texts(index: FaqIndex, queries: DataFrame, key: str, text_col: str, max_loss: float = 0.0) -> Matches:
+    """Best stored question for each row of ``queries``, or one scoring at most ``max_loss`` less.
 
     Every row gets a match: one sharing no term with any stored question
     (or cleaned to nothing) gets the smallest training id with score 0.
@@ -150,7 +204,7 @@ def match_texts(index: FaqIndex, queries: DataFrame, key: str, text_col: str) ->
     cleaned = queries.select(key, clean_content(text_col).alias("qtext"))
     texts = cleaned.select("qtext").distinct()
     qvec = vectorize(texts, "qtext", "qtext", index.question_idf, 1)
-    best = top_match(cosine_scores(index, qvec, "qtext"), "qtext")
+    best = closest_questions(index, qvec, "qtext", max_loss)
     rows = (cleaned.join(best, "qtext", "left")
             .select(key, "qtext",
                     F.coalesce(F.col("faq_id"), index.first_faq_id()).alias("faq_id"),
@@ -178,40 +232,14 @@ def answer_rows(index: FaqIndex, matches: DataFrame, key: str) -> DataFrame:
     return matches.join(faq, "faq_id", "left")
 
 
-def prune_postings(postings: DataFrame, max_dropped_norm: float) -> DataFrame:
-    """Drop each stored question's lightest postings while their weights' norm stays within the bound.
+def hidden_questions(train: DataFrame) -> DataFrame:
+    """Stored questions that no query can ever get, as ``(faq_id, served_faq_id)``.
 
-    Weights are positive and vectors unit length, so by Cauchy-Schwarz the
-    dropped postings lower any query's score against that question by at most
-    ``max_dropped_norm``.
+    Questions with the same terms, each equally often, score alike for every query,
+    and ties go to the smallest id: the others of such a group stay hidden.
+    Questions without any term are left out.
     """
-    w = (Window.partitionBy("faq_id").orderBy("weight", "term")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (postings.withColumn("_sq", F.sum(F.col("weight") * F.col("weight")).over(w))
-            .filter(F.col("_sq") > F.lit(max_dropped_norm * max_dropped_norm))
-            .drop("_sq"))
-
-
-def approx_match_texts(index: FaqIndex, queries: DataFrame, key: str, text_col: str,
-                       max_loss: float) -> DataFrame:
-    """``(key, faq_id, score)``: a stored question scoring within ``max_loss`` of the best.
-
-    Candidates are ranked on pruned postings (fewer join pairs); the chosen
-    question's score is then recomputed exactly on the full postings, which is
-    never below its pruned score. Texts without a candidate take the smallest
-    training id with its exact score.
-    """
-    cleaned = queries.select(key, clean_content(text_col).alias("qtext"))
-    texts = cleaned.select("qtext").distinct()
-    qvec = vectorize(texts, "qtext", "qtext", index.question_idf, 1)
-    pruned = FaqIndex(train=index.train, question_idf=index.question_idf, answer_idf=index.answer_idf,
-                      postings=prune_postings(index.postings, max_loss), doc_idf_power=index.doc_idf_power,
-                      max_broadcast_postings=index.max_broadcast_postings, slice_rows=index.slice_rows)
-    chosen = (texts.join(top_match(cosine_scores(pruned, qvec, "qtext"), "qtext"), "qtext", "left")
-              .select("qtext", F.coalesce("faq_id", index.first_faq_id()).alias("faq_id")))
-    exact = (chosen.join(qvec, "qtext")
-             .join(index.postings.select("faq_id", "term", F.col("weight").alias("_dw")), ["faq_id", "term"])
-             .groupBy("qtext", "faq_id").agg(F.sum(F.col("weight") * F.col("_dw")).alias("score")))
-    per_text = (chosen.join(exact, ["qtext", "faq_id"], "left")
-                .select("qtext", "faq_id", F.coalesce("score", F.lit(0.0)).alias("score")))
-    return cleaned.join(per_text, "qtext").select(key, "faq_id", "score")
+    group = F.sha2(F.array_join(F.array_sort(terms("question_processed")), " "), 256)
+    grouped = train.where(F.size(terms("question_processed")) > 0).select("faq_id", group.alias("_group"))
+    served = grouped.groupBy("_group").agg(F.min("faq_id").alias("served_faq_id"))
+    return grouped.join(served, "_group").where("faq_id != served_faq_id").select("faq_id", "served_faq_id")

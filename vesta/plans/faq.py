@@ -20,8 +20,7 @@ from vesta.operators.evaluation import pair_cosine, summarize, training_answer_v
 from vesta.operators.requests import transcript_gate as gate
 from vesta.operators.requests import transcript_outcome
 from vesta.operators.requests import valid_queries as validate
-from vesta.operators.retrieval import (FaqIndex, answer_rows, approx_match_texts, build_index, load_index,
-                                       match_texts,
+from vesta.operators.retrieval import (FaqIndex, answer_rows, build_index, hidden_questions, load_index, match_texts,
                                        rescore_texts, save_index)
 from vesta.operators.routing import THRESHOLD, merge_replies, prompts, route
 from vesta.operators.split import holdout_split as split
@@ -201,6 +200,16 @@ def reweighted_index(spark: SparkSession, folder: str) -> DataFrame:
     return FaqWorkspace(spark, folder).index.postings.select("faq_id", "term", "weight")
 
 
+def shadowed_faq_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored entries that are never given as an answer because an earlier one always wins the tie."""
+    train = FaqWorkspace(spark, folder).train
+    hidden = train.select("faq_id", "answer", "link")
+    served = train.select(F.col("faq_id").alias("served_faq_id"), F.col("answer").alias("served_answer"), F.col("link").alias("served_link"))
+    return (hidden_questions(train).join(hidden, "faq_id").join(served, "served_faq_id")
+            .select("faq_id", "served_faq_id", (F.col("answer") == F.col("served_answer")).alias("same_answer"),
+                    (F.col("link") == F.col("served_link")).alias("same_link")))
+
+
 # ---- typed questions -------------------------------------------------------------
 
 def valid_queries(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,10 +244,10 @@ APPROX_MATCH_LOSS = 0.05 - 1e-6
 
 
 def approx_best_match(spark: SparkSession, folder: str) -> DataFrame:
-    """A near-best stored question per valid query, from pruned postings, with its exact score."""
+    """A near-best stored question per valid query with its exact score, from a search that stops earlier."""
     ws = FaqWorkspace(spark, folder)
-    return approx_match_texts(ws.index, ws.valid.select("query_id", "text"), "query_id", "text",
-                              APPROX_MATCH_LOSS)
+    matches = match_texts(ws.index, ws.valid.select("query_id", "text"), "query_id", "text", APPROX_MATCH_LOSS)
+    return matches.rows.select("query_id", "faq_id", "score")
 
 
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is written for: AQE re-plans joins and
-# splits skewed partitions at run time, and timestamps are read in UTC.
+# splits skewed partitions at run time, and timestamps are read in UTC. Small
+# partitions stay apart, since a few query terms can mean much work in a join.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
