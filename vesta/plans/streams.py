@@ -18,7 +18,7 @@ from vesta.operators.requests import transcript_gate
 from vesta.plans.faq import VOICE_COLUMNS, FaqWorkspace, answer_typed, render_response, respond_to_transcripts
 from vesta.session import scratch_path
 from vesta.sources.tables import read_table
-from vesta.streaming.clips import clip_revisions
+from vesta.streaming.recorder import Recorder, record_all
 from vesta.streaming.sinks import batch_writer, read_latest, run_available, write_batch
 from vesta.streaming.sources import table_stream
 
@@ -119,23 +119,28 @@ def fallback_reply_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{base}/table", ["request_id"])
 
 
-def _clip_stream(spark: SparkSession, folder: str) -> str:
-    base = scratch_path(spark, "clip-stream")
-    for _ in range(RUNS):
-        w = (clip_revisions(table_stream(spark, folder, "audio_packets")).writeStream
-             .option("checkpointLocation", f"{base}/checkpoint").outputMode("update")
-             .foreachBatch(batch_writer(f"{base}/clips")))
-        run_available(w)
-    return f"{base}/clips"
+def _record(spark: SparkSession, folder: str, files: DataFrame | None = None) -> Recorder:
+    """Record the packet stream of a folder to its end."""
+    base = scratch_path(spark, "recorder")
+    if files is None:
+        files = spark.createDataFrame([], "file_name string")
+    recorder = Recorder(spark, files, f"{base}/out")
+    record_all(recorder, table_stream(spark, folder, "audio_packets"), f"{base}/checkpoint", RUNS)
+    return recorder
+
+
+def live_recorder_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorder as it runs live: each clip stored and named as soon as it is full, the others when input ends."""
+    return _record(spark, folder, read_table(spark, folder, "clip_files")).read("clips").select(
+        "recording_id", "file_name", "sample_rate", "channels", "sample_width", "n_frames", "duration_s", "complete", "pcm")
 
 
 def assemble_clips_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """One clip per recording, assembled from the packet stream with bounded state."""
-    return read_latest(spark, _clip_stream(spark, folder), ["recording_id"]).drop("warnings")
+    """One clip per recording, assembled from the packet stream with bounded state and emitted once."""
+    return _record(spark, folder).read("clips").select(
+        "recording_id", "n_packets", "n_frames", "duration_s", "complete", "bytes_dropped", "pcm")
 
 
 def packet_size_audit_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Size warnings of consumed packets, from the latest clip revision of each recording."""
-    latest = read_latest(spark, _clip_stream(spark, folder), ["recording_id"])
-    return latest.select("recording_id", F.explode("warnings").alias("w")).select(
-        "recording_id", "w.seq", "w.sender", "w.n_bytes")
+    """Size warnings of consumed packets, written with each recording's clip."""
+    return _record(spark, folder).read("warnings")

@@ -1,13 +1,16 @@
-"""Clip assembly over a packet stream, with bounded state per recording.
+"""Recordings taken from a packet stream, each handed on once, with bounded state.
 
 The state of a recording is its distinct packets in seq order up to the clip
 cut: a packet is kept while the bytes of the kept packets before it total
 under one clip. A packet beyond the cut can never be consumed, since packets
 that arrive later only add bytes in front of it, so it is dropped; the state
-therefore never exceeds one clip plus one packet. After every batch a
-recording that received packets emits the current revision of its clip and
-of its packet size warnings; the keyed sink keeps the latest, which equals
-the clip assembled from all packets received so far, whatever their order.
+therefore never exceeds one clip plus one packet.
+
+Senders count packets from 0. Once the kept packets have no gap and fill a clip,
+no later packet can change it: the recording is closed and its packets are handed
+on, and only a mark stays behind that makes later packets void. Recordings with
+lost packets or too few of them stay open until the input ends; ``open_packets``
+then reads them from the state.
 """
 
 from __future__ import annotations
@@ -16,52 +19,52 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vesta.operators.packets import CLIP_BYTES, FRAME_BYTES, SAMPLE_RATE, SAMPLES_PER_FRAME, TARGET_FRAMES
-from vesta.sources.packets import RECEIVE_BYTES
+from vesta.operators.packets import CLIP_BYTES
+from vesta.sources.packets import scan_packets
 
 # The state function is shipped to Python workers by value, so workers do not
 # need this package on their import path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "seqs array<long>, payloads array<binary>, senders array<string>"
-OUTPUT_SCHEMA = ("recording_id long, n_packets long, n_frames int, duration_s double, complete boolean, "
-                 "bytes_dropped long, pcm binary, "
-                 "warnings array<struct<seq: long, sender: string, n_bytes: long>>")
+PACKET_SCHEMA = "recording_id long, seq long, ts timestamp, sender string, payload binary"
+STATE_SCHEMA = "closed boolean, packets array<struct<seq: long, ts: timestamp, sender: string, payload: binary>>"
 
 
 def _update(key, batches, state):
-    rid = int(key[0])
-    kept = {}
-    if state.exists:
-        seqs, payloads, senders = state.get
-        kept = {int(s): (bytes(p), snd) for s, p, snd in zip(seqs, payloads, senders)}
-    for pdf in batches:
-        for s, p, snd in zip(pdf["seq"], pdf["payload"], pdf["sender"]):
-            kept.setdefault(int(s), (bytes(p)[:RECEIVE_BYTES], None if pd.isna(snd) else snd))
-    order, total = [], 0
-    for s in sorted(kept):
+    closed, packets = state.get if state.exists else (False, [])
+    if closed:
+        return
+    kept = {int(p["seq"]): {"ts": p["ts"], "sender": p["sender"], "payload": bytes(p["payload"])} for p in packets}
+    for batch in batches:
+        for seq, ts, sender, payload in zip(batch["seq"], batch["ts"], batch["sender"], batch["payload"]):
+            kept.setdefault(int(seq), {"ts": None if pd.isna(ts) else ts.to_pydatetime(),
+                                       "sender": None if pd.isna(sender) else sender, "payload": bytes(payload)})
+    packets, total = [], 0
+    for seq in sorted(kept):
         if total >= CLIP_BYTES:
             break
-        order.append(s)
-        total += len(kept[s][0])
-    state.update(([s for s in order], [kept[s][0] for s in order], [kept[s][1] for s in order]))
-    n_frames = total // FRAME_BYTES
-    pcm = b"".join(kept[s][0] for s in order)[:n_frames * FRAME_BYTES]
-    warnings = [{"seq": s, "sender": kept[s][1], "n_bytes": len(kept[s][0])}
-                for s in order if len(kept[s][0]) != FRAME_BYTES]
-    yield pd.DataFrame([{
-        "recording_id": rid, "n_packets": len(order), "n_frames": n_frames,
-        "duration_s": n_frames * SAMPLES_PER_FRAME / SAMPLE_RATE, "complete": n_frames >= TARGET_FRAMES,
-        "bytes_dropped": total - n_frames * FRAME_BYTES, "pcm": pcm, "warnings": warnings,
-    }])
+        packets.append({"seq": seq, **kept[seq]})
+        total += len(kept[seq]["payload"])
+    if total >= CLIP_BYTES and packets[-1]["seq"] == len(packets) - 1:
+        state.update((True, []))
+        yield pd.DataFrame([{"recording_id": int(key[0]), **p} for p in packets])
+    else:
+        state.update((False, packets))
+
+
+def closed_packets(packets: DataFrame) -> DataFrame:
+    """Per micro-batch, the consumed packets of every recording whose clip became final in it."""
+    return (scan_packets(packets).select("recording_id", "seq", "ts", "sender", "payload").groupBy("recording_id")
+            .applyInPandasWithState(_update, PACKET_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
 
 
-def clip_revisions(packets: DataFrame) -> DataFrame:
-    """Per micro-batch, the current clip and warnings of every recording that received packets."""
-    return (packets.select("recording_id", "seq", "sender", F.substring("payload", 1, RECEIVE_BYTES).alias("payload"))
-            .groupBy("recording_id")
-            .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
+def open_packets(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The packets kept for recordings that a stopped stream left open."""
+    states = spark.read.format("statestore").load(checkpoint)
+    return (states.where("not value.groupState.closed")
+            .select(F.col("key.recording_id").alias("recording_id"), F.explode("value.groupState.packets").alias("p"))
+            .select("recording_id", "p.*"))
