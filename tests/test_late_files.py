@@ -7,7 +7,8 @@ import time
 import pytest
 
 from vesta.plans import faq, streams
-from vesta.streaming.sinks import read_latest, run_available
+from vesta.operators.routing import latest_replies
+from vesta.streaming.sinks import KeyedTable, run_available
 
 
 @pytest.fixture
@@ -45,10 +46,51 @@ def test_late_files_lose_no_rows(spark, split_tables, tmp_path, name, start, bat
     run_available(start(spark, folder, index, out, checkpoint))
     expected = batch(spark, folder)
     columns = [c for c in expected.columns if c != "similarity_score"]
-    got = read_latest(spark, out, [key]).select(*columns).collect()
+    got = KeyedTable(spark, out, [key]).read().select(*columns).collect()
     assert sorted(map(str, got)) == sorted(map(str, expected.select(*columns).collect())) and got
 
 
+def test_prompts_are_written_once(spark, split_tables, tmp_path):
+    """Questions and recordings land in turn, with repeats; each weak one gives one prompt."""
+    folder, parts = split_tables
+    index = streams.saved_index(spark, folder, str(tmp_path / "index"))
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for number in range(3):
+        land(folder, "user_questions", parts["user_questions"][number], number)
+        land(folder, "transcripts", parts["transcripts"][-number], number)
+        run_available(streams.start_prompt_stream(spark, folder, index, out, checkpoint))
+    got = spark.read.parquet(out).drop("batch_id").collect()
+    typed = {(r.request_id, "query", r.prompt) for r in faq.fallback_requests(spark, folder).collect()}
+    assert {tuple(r) for r in got if r.kind == "query"} == typed and typed
+    spoken = faq.voice_request_responses(spark, folder).where("status = 'success' and route != 'faq'").collect()
+    assert {r.request_id for r in got if r.kind == "recording"} == {r.recording_id for r in spoken} and spoken
+    assert len(got) == len({(r.request_id, r.kind) for r in got})
+
+
+def test_keyed_table_reads_only_its_base_and_newer_batches(spark, tmp_path):
+    """Replies in random order with repeats: the highest attempt wins, whatever was compacted before it."""
+    table = KeyedTable(spark, str(tmp_path / "t"), ["request_id"], "attempt", compact_after=2)
+    schema = "request_id long, attempt int, answer string, error string"
+    batches = [[(1, 2, "b", None), (2, 1, None, "e")], [(1, 1, "a", None)], [(2, 2, "", None)], [(4, 1, "d", None)], [(3, 1, None, None)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # a repeated batch changes nothing
+            table.write(spark.createDataFrame(rows, schema), number)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2, "b", None), (2, 2, "", None), (3, 1, None, None), (4, 1, "d", None)]
+    everything = spark.createDataFrame(sum(batches, []), schema)
+    assert sorted(latest_replies(table.read()).collect()) == sorted(latest_replies(everything).collect())
+    base, last, newer = table._parts()
+    assert (base.count(), last, newer.count()) == (3, 3, 1)
+
+
+def test_reply_upserts_equal_the_merged_answers(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = streams.fallback_reply_upsert(spark, folder)
+    typed = faq.merge_fallback(spark, folder).selectExpr("query_id as request_id", "route", "answer", "link")
+    spoken = faq.voice_request_responses(spark, folder).where("status = 'success'").selectExpr(
+        "recording_id as request_id", "route", "answer", "link")
+    assert sorted(map(str, rows.drop("similarity_score").collect())) == sorted(map(str, typed.unionByName(spoken).collect()))
+
+
 def test_responses_are_written(spark, tmp_path):
     voice = spark.createDataFrame([  # made up for the test: one row of each outcome
         (1, "error", "not recognised", None, None, None, None, None, None),

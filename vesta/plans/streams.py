@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesta.operators.retrieval import FaqIndex, load_index, save_index
-from vesta.operators.routing import merge_replies
-from vesta.operators.requests import transcript_gate
+from vesta.functions.text import fallback_prompt
+from vesta.operators.requests import transcript_gate, valid_queries
+from vesta.operators.retrieval import FaqIndex, load_index, match_texts, save_index
+from vesta.operators.routing import merge_replies, route
 from vesta.plans.faq import VOICE_COLUMNS, FaqWorkspace, answer_typed, render_response, respond_to_transcripts
 from vesta.session import scratch_path
 from vesta.sources.tables import read_table
 from vesta.streaming.recorder import Recorder, record_all
-from vesta.streaming.sinks import batch_writer, read_latest, run_available, write_batch
+from vesta.streaming.sinks import KeyedTable, read_if_written, run_available, write_batch
 from vesta.streaming.sources import table_stream
 
 RUNS = 2
@@ -33,8 +34,9 @@ def saved_index(spark: SparkSession, folder: str, path: str) -> FaqIndex:
 
 def start_answer_stream(spark: SparkSession, folder: str, index: FaqIndex, out: str, checkpoint: str):
     # A question that is delivered again, however late, is answered again; the keyed output keeps one row of it.
+    answers = KeyedTable(spark, out, ["query_id"])
     return (table_stream(spark, folder, "user_questions").writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(out, lambda b, _: answer_typed(index, b))))
+            .foreachBatch(answers.writer(lambda batch: answer_typed(index, batch))))
 
 
 def answer_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,18 +45,18 @@ def answer_stream(spark: SparkSession, folder: str) -> DataFrame:
     index = saved_index(spark, folder, f"{base}/index")
     for _ in range(RUNS):
         run_available(start_answer_stream(spark, folder, index, f"{base}/answers", f"{base}/checkpoint"))
-    return read_latest(spark, f"{base}/answers", ["query_id"]).select(
+    return KeyedTable(spark, f"{base}/answers", ["query_id"]).read().select(
         "query_id", "input_question", "faq_id", "matched_question", "answer", "link", "similarity_score", "route")
 
 
 def start_voice_stream(spark: SparkSession, folder: str, index: FaqIndex, out: str, checkpoint: str):
     replies = read_table(spark, folder, "fallback_replies")
 
-    def respond(batch: DataFrame, _batch_id: int) -> DataFrame:
+    def respond(batch: DataFrame) -> DataFrame:
         v = respond_to_transcripts(index, transcript_gate(batch), replies)
         return v.select(*VOICE_COLUMNS, render_response(v).alias("json"))
     return (table_stream(spark, folder, "transcripts").writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(out, respond)))
+            .foreachBatch(KeyedTable(spark, out, ["recording_id"]).writer(respond)))
 
 
 def voice_response_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,10 +65,40 @@ def voice_response_stream(spark: SparkSession, folder: str) -> DataFrame:
     index = saved_index(spark, folder, f"{base}/index")
     for _ in range(RUNS):
         run_available(start_voice_stream(spark, folder, index, f"{base}/responses", f"{base}/checkpoint"))
-    return read_latest(spark, f"{base}/responses", ["recording_id"]).select(*VOICE_COLUMNS)
-
-
-ANSWER_TABLE_COLUMNS = ["request_id", "route", "answer", "link", "similarity_score"]
+    return KeyedTable(spark, f"{base}/responses", ["recording_id"]).read().select(*VOICE_COLUMNS)
+
+
+def start_prompt_stream(spark: SparkSession, folder: str, index: FaqIndex, out: str, checkpoint: str):
+    """Prompts for typed and spoken questions in one stream: a single checkpoint covers both inputs."""
+    typed = table_stream(spark, folder, "user_questions").select(
+        F.lit("query").alias("kind"), F.col("query_id").alias("request_id"), "text")
+    spoken = table_stream(spark, folder, "transcripts").select(
+        F.lit("recording").alias("kind"), F.col("recording_id").alias("request_id"), "text")
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        questions = valid_queries(batch.where("kind = 'query'").withColumnRenamed("request_id", "query_id"))
+        gated = transcript_gate(batch.where("kind = 'recording'").withColumnRenamed("request_id", "recording_id"))
+        asked = questions.select("kind", F.col("query_id").alias("request_id"), "text").unionByName(
+            gated.where("status = 'ok'").select(F.lit("recording").alias("kind"), F.col("recording_id").alias("request_id"),
+                                                F.col("question").alias("text")))
+        written = read_if_written(spark, out)
+        if written is not None:  # a repeated batch writes its own prompts again
+            asked = asked.join(written.where(F.col("batch_id") != batch_id), ["kind", "request_id"], "left_anti")
+        asked = asked.withColumn("request", F.struct("kind", "request_id"))
+        weak = match_texts(index, asked, "request", "text").rows.where(route("score") == "fallback")
+        write_batch(weak.select("request").join(asked, "request")
+                    .select("request_id", "kind", fallback_prompt("text").alias("prompt")), out, batch_id)
+
+    return typed.unionByName(spoken).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_new)
+
+
+def fallback_prompt_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question that the FAQ can't answer confidently, as a prompt for the text generator, once each."""
+    base = scratch_path(spark, "prompt-stream")
+    index = saved_index(spark, folder, f"{base}/index")
+    for _ in range(RUNS):
+        run_available(start_prompt_stream(spark, folder, index, f"{base}/prompts", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/prompts").drop("batch_id")
 
 
 def _answered_requests(spark: SparkSession, folder: str, index: FaqIndex) -> DataFrame:
@@ -83,40 +115,38 @@ def _answered_requests(spark: SparkSession, folder: str, index: FaqIndex) -> Dat
     return typed.unionByName(spoken)
 
 
-def start_reply_upsert(spark: SparkSession, answered_path: str, log: str, table: str, checkpoint: str,
-                       folder: str):
-    answered = spark.read.parquet(answered_path)
+class AnswerTable:
+    """The final answer of every request: its FAQ answer, and the generator reply that replaces it.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
-        touched = batch.select("request_id").distinct()
-        replies = spark.read.parquet(log).drop("batch_id").join(touched, "request_id", "left_semi")
-        rows = merge_replies(answered.join(touched, "request_id", "left_semi"), replies, "request_id")
-        write_batch(rows.select(*ANSWER_TABLE_COLUMNS), table, batch_id)
-    return (table_stream(spark, folder, "fallback_replies").writeStream
-            .option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    Replies are upserted by request, the highest attempt winning in whatever order
+    they come, and meet the FAQ answers when the table is read. A batch of replies
+    so costs no more than itself.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 50):
+        self.answered = f"{path}/answered"
+        self.replies = KeyedTable(spark, f"{path}/replies", ["request_id"], "attempt", compact_after)
+        self.spark = spark
 
-def fallback_reply_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed answers table after every generator reply has been upserted.
+    def start(self, replies: DataFrame, checkpoint: str):
+        """A writer that upserts a stream of replies."""
+        return replies.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.replies.writer(
+            lambda batch: batch.dropDuplicates(["request_id", "attempt"])))
 
-    The table starts with every request's FAQ answer (revision -1). Each batch
-    of replies is appended to a reply log and the requests it touches are
-    re-merged from all of their logged replies, so the highest attempt wins
-    whatever the arrival order and a repeated reply changes nothing.
-    """
+    def read(self) -> DataFrame:
+        """Request, route, answer, link and score after all replies so far."""
+        return merge_replies(self.spark.read.parquet(self.answered), self.replies.read(), "request_id").select(
+            "request_id", "route", "answer", "link", "similarity_score")
+
+
+def fallback_reply_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed answers table after every generator reply has been upserted."""
     base = scratch_path(spark, "reply-upsert")
-    index = saved_index(spark, folder, f"{base}/index")
-    answered_path = f"{base}/answered"
-    _answered_requests(spark, folder, index).write.parquet(answered_path)
-    answered = spark.read.parquet(answered_path)
-    empty = spark.createDataFrame([], "request_id long, attempt int, replied_at timestamp, answer string, "
-                                      "error string")
-    write_batch(merge_replies(answered, empty, "request_id").select(*ANSWER_TABLE_COLUMNS), f"{base}/table", -1)
+    table = AnswerTable(spark, f"{base}/table")
+    _answered_requests(spark, folder, saved_index(spark, folder, f"{base}/index")).write.parquet(table.answered)
     for _ in range(RUNS):
-        run_available(start_reply_upsert(spark, answered_path, f"{base}/log", f"{base}/table",
-                                         f"{base}/checkpoint", folder))
-    return read_latest(spark, f"{base}/table", ["request_id"])
+        run_available(table.start(table_stream(spark, folder, "fallback_replies"), f"{base}/checkpoint"))
+    return table.read()
 
 
 def _record(spark: SparkSession, folder: str, files: DataFrame | None = None) -> Recorder:
