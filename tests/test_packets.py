@@ -1,6 +1,9 @@
+import math
 import random
+import struct
 
 from vesta.operators import packets as pk
+from vesta.plans import packets
 from vesta.sources.packets import scan_packets
 
 SCHEMA = "recording_id long, seq long, ts timestamp, sender string, payload binary"
@@ -169,8 +172,28 @@ def test_arrival_order_clips_with_empty_packets(spark, tmp_path):
 
 
 def test_length_reports_do_not_shuffle_payloads(spark, data_root):
-    from vesta.plans import packets
     for report in (packets.packet_size_audit, packets.recording_progress, packets.recording_summary):
         plan = report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         first_shuffle = plan.rindex("Exchange")
         assert "payload" not in plan[:first_shuffle], report.__name__
+
+
+def test_loudness_and_outcomes_of_recordings(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    clips = {r.recording_id: r for r in packets.assemble_clips(spark, folder).collect()}
+    got = {r.recording_id: r for r in packets.recording_quality_run(spark, folder).collect()}
+    gated = {r.recording_id for r in spark.read.parquet(f"{folder}/transcripts.parquet").collect()}
+    summary = {r.recording_id: r.n_missing for r in packets.recording_summary(spark, folder).collect()}
+    assert set(got) == set(clips) | gated
+    for i, r in got.items():
+        assert (r.outcome is None) == (i not in gated) and (r.ranking_score is not None) == (r.outcome == "ok")
+        if i not in clips:
+            assert (r.n_frames, r.complete, r.n_missing, r.peak, r.rms) == (None,) * 5
+            continue
+        samples = struct.unpack(f"<{len(clips[i].pcm) // 2}h", clips[i].pcm)
+        assert r.n_frames == clips[i].n_frames and r.n_missing == summary[i]
+        if samples:
+            assert r.peak == max(map(abs, samples))
+            assert math.isclose(r.rms, math.sqrt(sum(x * x for x in samples) / len(samples)), rel_tol=1e-12)
+        else:
+            assert r.peak is None and r.rms is None

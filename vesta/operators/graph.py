@@ -151,6 +151,8 @@ def build_transitions(edges: DataFrame, salt_edges: int = SALT_EDGES,
 class PageRankResult:
     ranks: DataFrame   # source, node, rank, iterations, converged: every source and graph node
     trace: DataFrame   # source, iteration, change_1, change_2, total_rank, l1_change
+    reached: DataFrame  # source, node, rank: only where the rank is above 0
+    stops: DataFrame   # source, iterations, converged
 
 
 def personalized_pagerank(edges: DataFrame, sources: list[str], damping: float = DAMPING,
@@ -196,7 +198,7 @@ def personalized_pagerank(edges: DataFrame, sources: list[str], damping: float =
     full = (grid.join(sparse, ["source", "node"], "left")
             .join(F.broadcast(info_df), "source")
             .select("source", "node", F.coalesce("rank", F.lit(0.0)).alias("rank"), "iterations", "converged"))
-    return PageRankResult(ranks=full, trace=trace_df)
+    return PageRankResult(ranks=full, trace=trace_df, reached=sparse, stops=info_df)
 
 
 def spread_ranks(state: DataFrame, trans: Transitions) -> DataFrame:
@@ -280,3 +282,20 @@ def _iterate(spark, trans: Transitions, sources: list[str], d: float, tol, cap:
     if previous is not None:
         previous.unpersist()
     return done_ranks, trace_rows, stop_rows
+
+
+def reach_depths(edges: DataFrame, sources: DataFrame, max_depth: int) -> DataFrame:
+    """``(source, node, depth)``: the fewest links from each source to every node within ``max_depth``.
+
+    All sources advance together, one link a round; a node is expanded once per source, when first reached.
+    """
+    links = edges.select("src", "dst").distinct().checkpoint()
+    found = frontier = (sources.select("source", F.col("source").alias("node"), F.lit(0).alias("depth"))
+                        .join(graph_nodes(edges), "node", "left_semi").select("source", "node", "depth").checkpoint())
+    for depth in range(1, max_depth + 1):
+        frontier = (frontier.join(links, F.col("node") == F.col("src")).select("source", F.col("dst").alias("node")).distinct()
+                    .join(found, ["source", "node"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint())
+        if frontier.isEmpty():
+            break
+        found = found.unionByName(frontier)
+    return found

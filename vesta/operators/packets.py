@@ -16,6 +16,8 @@ when one sender carries a large share of the traffic.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,6 +138,19 @@ def seq_gaps(packets: DataFrame) -> DataFrame:
             .withColumn("gap_len", F.col("gap_end") - F.col("gap_start") + 1))
 
 
+def loudness(clips: DataFrame) -> DataFrame:
+    """``(recording_id, peak, rms)`` of each clip's 16-bit samples; null for a clip without any."""
+    def measure(batches):
+        for batch in batches:
+            rows = [np.frombuffer(pcm.as_buffer() or b"", "<i2").astype(np.float64) for pcm in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([int(np.abs(r).max()) if len(r) else None for r in rows], pa.int32()),
+                 pa.array([float(np.sqrt(np.mean(r * r))) if len(r) else None for r in rows], pa.float64())],
+                names=["recording_id", "peak", "rms"])
+
+    return clips.select("recording_id", "pcm").mapInArrow(measure, "recording_id long, peak int, rms double")
+
+
 def clip_names(recording_ids: DataFrame, existing_files: DataFrame, prefix: str = CLIP_PREFIX) -> DataFrame:
     """Give each recording the lowest free positive index not taken by an existing file.
 

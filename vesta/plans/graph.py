@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vesta.operators import graph as g
 from vesta.session import scratch_path
 from vesta.sources.edges import parse_edge_lines
-from vesta.sources.sinks import rank_line, read_lines, write_rank_tsv
+from vesta.sources.sinks import rank_line, read_lines, write_rank_tsv, write_table
 from vesta.sources.tables import read_table
 
 FRONT_PAGE = "home"
@@ -113,6 +113,46 @@ def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("source") == QA_HUB, F.col("rank"))), F.lit(0.0)).alias("rank_b"))
 
 
+def _page_requests(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Requested pages with their number of requests, and their names; each is one ranking, so they are few."""
+    requests = read_table(spark, folder, "rank_requests").groupBy("source").agg(F.count(F.lit(1)).alias("n_requests"))
+    return requests, sorted(r["source"] for r in requests.select("source").collect())
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each requested page, the ten most related pages that it doesn't link to yet.
+
+    Only pages that a ranking reached are looked at, never all pages for every source.
+    """
+    edges = _edges(spark, folder)
+    reached = g.personalized_pagerank(edges, _page_requests(spark, folder)[1]).reached
+    unlinked = (reached.where((F.round("rank", 9) > 0) & (F.col("node") != F.col("source")))
+                .join(edges.select(F.col("src").alias("source"), F.col("dst").alias("node")), ["source", "node"], "left_anti"))
+    return top_nodes(unlinked, 10).select("source", "position", "node", "rank")
+
+
+def ppr_source_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """What the ranking of each requested page costs: iterations, pages reached and links followed.
+
+    The ranks of all pages are written beside it. A link is followed in every iteration
+    after the one that reached its page, so costs follow from how far each page is.
+    """
+    edges = _edges(spark, folder)
+    requests, sources = _page_requests(spark, folder)
+    ranking = g.personalized_pagerank(edges, sources)
+    write_table(ranking.ranks, scratch_path(spark, "page-ranks"))
+    longest = ranking.stops.agg(F.max("iterations")).first()[0] or 0
+    links = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n_links"))
+    costs = (g.reach_depths(edges, requests, longest).join(ranking.stops, "source").where("depth <= iterations")
+             .join(links, "node", "left").groupBy("source")
+             .agg(F.count(F.lit(1)).alias("n_reached"),
+                  F.sum(F.coalesce("n_links", F.lit(0)) * (F.col("iterations") - F.col("depth"))).alias("edge_steps")))
+    mass = ranking.reached.groupBy("source").agg(F.sum("rank").alias("total_rank"))
+    return (requests.join(ranking.stops, "source").join(mass, "source", "left").join(costs, "source", "left")
+            .select("source", "n_requests", "iterations", "converged", F.coalesce("total_rank", F.lit(0.0)).alias("total_rank"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_reached", "edge_steps")]))
+
+
 def _one_step(spark: SparkSession, folder: str):
     edges = _edges(spark, folder)
     nodes = g.graph_nodes(edges)

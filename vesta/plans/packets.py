@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from vesta.operators import packets as pk
 from vesta.operators.arrival import arrival_clips, arrival_order
+from vesta.operators.requests import transcript_outcome
+from vesta.operators.retrieval import match_texts
+from vesta.plans.faq import FaqWorkspace
 from vesta.session import scratch_path
 from vesta.sources.packets import scan_packets
 from vesta.sources.sinks import write_table
@@ -136,6 +139,21 @@ def clip_recording_run(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("n_progress", F.lit(0)).alias("n_progress")))
 
 
+def recording_quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recording's completeness and loudness beside what became of its question."""
+    distinct = pk.distinct_packets(packet_scan(spark, folder))
+    clips = pk.clips(pk.with_offsets(distinct)).checkpoint()  # measured and reported; assembled once
+    missing = (pk.distinct_packets(packet_scan(spark, folder), payloads=False).groupBy("recording_id")
+               .agg((F.max("seq") - F.min("seq") + 1 - F.count(F.lit(1))).alias("n_missing")))
+    sound = clips.select("recording_id", "n_frames", "complete").join(missing, "recording_id").join(pk.loudness(clips), "recording_id")
+    asked = read_table(spark, folder, "transcripts").dropDuplicates(["recording_id"]).withColumn("outcome", transcript_outcome("text"))
+    scores = match_texts(FaqWorkspace(spark, folder).index, asked.where("outcome = 'ok'"), "recording_id", "text").rows
+    answered = (asked.select("recording_id", "outcome")
+                .join(scores.select("recording_id", F.col("score").alias("ranking_score")), "recording_id", "left"))
+    return (sound.join(answered, "recording_id", "full_outer")
+            .select("recording_id", "n_frames", "complete", "n_missing", "peak", "rms", "outcome", "ranking_score"))
+
+
 # The packet reports stated in SQL, over the input tables as views named
 # after them; the tests compare the Spark jobs with it.
 SENDER_PACKET_SUMMARY_SQL = """

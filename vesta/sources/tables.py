@@ -18,6 +18,7 @@ SCHEMAS = {
     "edge_lines": "line_no long, line string",
     "audio_packets": "recording_id long, seq long, ts timestamp, sender string, payload binary",
     "ppr_sources": "source string, note string",
+    "rank_requests": "rank_id long, source string, requested_at timestamp",
     "clip_files": "file_name string, size_bytes long, modified_at timestamp",
 }
 
