@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vesta.functions.dates import utc_date
 from vesta.functions.text import (CONNECTION_ERROR_PHRASE, MISSING_TOKENS, NOT_RECOGNIZED_PHRASE, clean_content,
                                   clean_simple, fallback_prompt, terms)
+from vesta.operators.cross_validation import cross_validate
 from vesta.operators.evaluation import evaluate_rows as judge_rows
 from vesta.operators.evaluation import pair_cosine, summarize, training_answer_vectors
 from vesta.operators.requests import transcript_gate as gate
@@ -322,6 +323,19 @@ def evaluate_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summarize(FaqWorkspace(spark, folder).evaluation)
 
 
+def cross_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision@1 and answer similarity of each of five folds, answered from the other four; every entry is tested once."""
+    rows, sizes = cross_validate(FaqWorkspace(spark, folder).processed)
+    path = scratch_path(spark, "cross-validation")
+    write_table(rows, path)
+    trained = F.col("n_train") > 0
+    return (spark.read.parquet(path).groupBy("fold")
+            .agg((F.lit(100.0) * F.avg(F.col("correct").cast("double"))).alias("precision_at_1"),
+                 F.avg("answer_similarity").alias("mean_similarity"), F.avg("score").alias("mean_score"))
+            .join(F.broadcast(sizes), "fold")
+            .select("fold", "n_train", "n_test", *[F.when(trained, F.col(c)).alias(c) for c in ("precision_at_1", "mean_similarity", "mean_score")]))
+
+
 def evaluate_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout evaluation broken down by FAQ topic."""
     return summarize(FaqWorkspace(spark, folder).evaluation, ["topic"]).select(
