@@ -24,7 +24,7 @@ SURE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 class TreeEncoder:
     """Encodes and decodes texts of any length; texts over ``leaf`` characters are halved."""
 
-    def __init__(self, encoding: tiktoken.Encoding, leaf: int = 8192, window: int = 64):
+    def __init__(self, encoding: tiktoken.Encoding, leaf: int = 256, window: int = 64):
         self.encoding, self.leaf, self.window = encoding, leaf, window
         self.token_bytes = {encoding.encode_single_token(t): t for t in encoding.token_byte_values()}
 
