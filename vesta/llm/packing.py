@@ -1,10 +1,9 @@
 """Packing of tokenised documents into fixed-length sequences by column generation.
 
 Documents are cut into full sequences and a remainder. Remainders are counted by
-length: short ones exactly, long ones in steps of a few tokens. For the long ones, a
-linear program over patterns (how many remainders of each length share a sequence) is
-solved by column generation: a knapsack over the current prices finds the next useful
-pattern. Short ones fill the room left there, then sequences of their own. Patterns
+length: short ones exactly, long ones in steps of a few tokens. A linear program over
+patterns (how many remainders of each length share a sequence) is solved by column
+generation: a knapsack over the current prices finds the next useful pattern. Patterns
 are then handed to the documents by their rank within each length.
 """
 
@@ -65,39 +64,59 @@ def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacit
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of ``sizes`` that fits ``capacity``: an unbounded knapsack."""
+    """The most valuable multiset of ``sizes`` that fits ``capacity``: an unbounded knapsack.
+
+    Each size is added to all rooms at once: rooms that are equal modulo the size form
+    a column, and taking the size k times moves k rows down in it.
+    """
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        value[room] = value[room - 1]
-        fits = np.searchsorted(sizes, room, side="right")
-        if fits:
-            options = value[room - sizes[:fits]] + prices[:fits]
-            if options.max() > value[room] + 1e-12:
-                last[room] = int(options.argmax())
-                value[room] = options[last[room]]
+    for i in np.flatnonzero(prices > 1e-12):
+        size = sizes[i]
+        rows = -(-(capacity + 1) // size)
+        paid = np.arange(rows)[:, None] * prices[i]
+        table = np.append(value, np.full(rows * size - capacity - 1, -np.inf)).reshape(rows, size)
+        better = (np.maximum.accumulate(table - paid, axis=0) + paid).ravel()[:capacity + 1]
+        last[better > value + 1e-12] = i
+        value = np.maximum(value, better)
     pattern, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
-        else:
-            pattern[last[room]] += 1
-            room -= sizes[last[room]]
-    return value[capacity], pattern
+    while last[room] >= 0:
+        pattern[last[room]] += 1
+        room -= sizes[last[room]]
+    return float(prices @ pattern), pattern
 
 
-def plan_patterns(counts: dict[int, int], capacity: int, excess: float = 0.002, max_columns: int = 1500) -> list[tuple[int, dict[int, int]]]:
+def greedy_patterns(amounts: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """One pattern (column) for each size, which together use up all pieces: the start of column generation.
+
+    Fills sequences largest first, repeats each pattern until a size runs out, and leaves that size out after.
+    """
+    left, open_sizes, columns = amounts.copy(), np.ones(len(sizes), bool), []
+    while open_sizes.any():
+        room, pattern = capacity, np.zeros(len(sizes))
+        for i in np.flatnonzero(open_sizes)[::-1]:
+            pattern[i], room = room // sizes[i], room % sizes[i]
+        times = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
+        left -= times.min() * pattern
+        open_sizes[times.argmin()] = False
+        columns.append(pattern)
+    return np.array(columns).T
+
+
+def plan_patterns(counts: dict[int, int], capacity: int, excess: float = 0.002, max_columns: int = 300) -> list[tuple[int, dict[int, int]]]:
     """Patterns that cover ``counts`` (pieces by size) exactly, as (number of sequences, pieces by size).
 
     Solves the linear program by column generation, until it needs at most ``excess``
-    more sequences than the best solution, and rounds it down; what is left over, less than one sequence for each pattern, is packed largest first.
+    more sequences than the best solution or has tried ``max_columns`` new patterns, and
+    rounds it down. What is left over, less than one sequence for each pattern, is packed
+    largest first.
     """
     sizes = np.array(sorted(counts))
     if not len(sizes):
         return []
     amounts = np.array([counts[s] for s in sizes], float)
-    patterns = np.diag(capacity // sizes).astype(float)  # one column each
-    inverse = np.diag(1 / np.diag(patterns))
-    uses = amounts / np.diag(patterns)
+    patterns = greedy_patterns(amounts, sizes, capacity)
+    inverse = np.linalg.inv(patterns)
+    uses = np.maximum(inverse @ amounts, 0)
     for _ in range(max_columns):
         worth, column = best_pattern(inverse.sum(axis=0), sizes, capacity)
         if worth <= 1 + excess:  # no solution needs fewer sequences than this one's number / worth
@@ -130,30 +149,6 @@ def plan_patterns(counts: dict[int, int], capacity: int, excess: float = 0.002,
     return plan
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, step: int) -> list[tuple[int, dict[int, int]]]:
-    """Patterns for pieces of all sizes: long ones as planned in steps, short ones in what room is left, largest first."""
-    short = {s: counts[s] for s in sorted(counts, reverse=True) if is_short(s, capacity)}
-    long = plan_patterns({s // step: n for s, n in counts.items() if s not in short}, capacity // step)
-    waiting = [(n, {s * step: k for s, k in pattern.items()}) for n, pattern in long]
-    waiting.append((sum(short.values()), {}))  # as many sequences as short pieces could need
-    plan = []
-    for repeats, pattern in waiting:
-        while repeats:
-            room, added = capacity - sum(s * k for s, k in pattern.items()), {}
-            for size, left in short.items():
-                if n := min(left, room // size):
-                    added[size] = n
-                    room -= n * size
-            times = min([repeats, *(short[s] // n for s, n in added.items())])
-            for size, n in added.items():
-                short[size] -= n * times
-            if not pattern and not added:
-                break
-            plan.append((times, pattern | added))
-            repeats -= times
-    return plan
-
-
 def pack(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int = 2048, step: int = 16,
          with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
@@ -172,7 +167,7 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], end_id: int, length: int = 20
     counts = {r["size"]: r["n"] for r in by_part.groupBy("size").agg(F.sum("count").alias("n")).collect()}
 
     slots, used, first_sequence = [], Counter(), 0
-    for repeats, pattern in plan_sequences(counts, capacity, step):
+    for repeats, pattern in plan_patterns(counts, capacity):
         place = 0
         for size, n in pattern.items():
             slots.append((size, used[size], used[size] + n * repeats, first_sequence, n, place))
