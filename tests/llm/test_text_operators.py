@@ -2,12 +2,14 @@ import contextlib
 import datetime as dt
 import hashlib
 import io
+import itertools
 import os
 import random
 import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def test_packing_places_every_token_once(spark, documents, ranks):
 @pytest.mark.parametrize("lengths", [[1] * 5000, [17] * 5000, [17, 40, 90, 500, 1500] * 1000, list(range(1, 2049)) * 3, []])
 def test_short_pieces_get_no_padding(lengths):
     sizes = Counter(packing.room_for(n, 2048, 16) for n in lengths)
-    plan = packing.plan_sequences(sizes, 2048, 16)
+    plan = packing.plan_patterns(sizes, 2048)
     placed = Counter()
     for repeats, pattern in plan:
         assert sum(size * n for size, n in pattern.items()) <= 2048
@@ -136,6 +138,39 @@ def test_texts_without_common_words_are_not_kept(spark):
     assert all(not found[i].kept and not found[i].base_failed and found[i].common_distance == 1 for i in range(40, 45))
 
 
+def test_common_words_are_learned_for_every_language(spark):
+    # Made up: an invented language with a few frequent words, gibberish that claims to be of it, and one without spaces.
+    rnd = random.Random(9)
+    invent = lambda n: "".join(rnd.choice("bdfgklmnprst") + rnd.choice("aeiou") for _ in range(n))
+    frequent, nouns = [invent(1) + "k" for _ in range(12)], [invent(3) for _ in range(3000)]
+    good = [" ".join(rnd.choice(frequent if i % 2 else nouns) for i in range(150)) for _ in range(30)]
+    gibberish = [" ".join(invent(4) for _ in range(150)) for _ in range(10)]
+    english = [" ".join(rnd.choice(" ".join(ENGLISH).split()) for _ in range(150)) for _ in range(30)]
+    unspaced = [" ".join(invent(12) for _ in range(150)) for _ in range(30)]
+    rare = [" ".join(invent(5) for _ in range(150)) for _ in range(3)]
+    rows = [(text, lang) for texts, lang in ((good, "new"), (gibberish, "new"), (english, "en"), (unspaced, "unspaced"), (rare, "rare"))
+            for text in texts]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(docs, max_class_distance=1.0).collect()}
+    assert [i for i in found if not found[i]] == list(range(30, 40))
+
+
+def test_distances_equal_the_plain_formula():
+    rnd = np.random.default_rng(1)
+    counts, shares = rnd.poisson(1.0, (50, 12)).astype(float), rnd.dirichlet(np.full(12, 0.2), 3)
+    counts[7], shares[1, :6] = 0, 0
+    shares /= shares.sum(axis=1, keepdims=True)
+
+    def plain(p, q):
+        m = (p + q) / 2
+        kl = lambda x: sum(a * np.log2(a / b) for a, b in zip(x, m) if a > 0)
+        return np.sqrt((kl(p) + kl(q)) / 2)
+    row, column = np.nonzero(counts)
+    found = quality_rules.References([], shares, shares).distances(row, column, counts[row, column], 50, shares)
+    wanted = [min(plain(c / c.sum(), q) for q in shares) if c.any() else 1 for c in counts]
+    assert np.allclose(found, wanted)
+
+
 def test_line_quality_on_unseen_documents(spark, documents):
     rnd = random.Random(5)
 
@@ -151,6 +186,27 @@ def test_line_quality_on_unseen_documents(spark, documents):
     assert all(0 <= r.score <= 1 for r in odd) and {r.score for r in odd if r.doc_id < 3} == {0.0}
 
 
+def test_one_very_long_labelled_document_fits(spark):
+    # Made up: 300,000 lines in one document beside short ones.
+    rows = [(0, "the cat sat on the mat.\n" * 300_000, 1)]
+    rows += [(i, "the cat sat on the mat.\n" * 3 if i % 2 else "%% ## !!\n" * 3, i % 2) for i in range(1, 40)]
+    docs = spark.createDataFrame([*rows, (None, "the cat", 1)], "doc_id long, text string, quality int")
+    chains = line_quality.labelled_chains(docs, "doc_id", "text", "quality", lines=200)
+    assert chains.count() == 1500 + 40 and chains.agg(F.max(F.length("features"))).head()[0] == 200 * 27
+    model = line_quality.fit_lines(docs, max_chains=300, rounds=30)
+    scores = {r.doc_id: r.predicted for r in line_quality.score_lines(docs.where("doc_id > 0"), model).collect()}
+    assert scores == {i: i % 2 for i in range(1, 40)}
+
+
+def test_chain_probabilities_equal_all_labellings():
+    rnd = np.random.default_rng(2)
+    good, steps = rnd.normal(size=5), rnd.normal(size=(2, 2))
+    weights = {states: np.exp(good @ np.array(states) + sum(steps[a, b] for a, b in zip(states, states[1:])))
+               for states in itertools.product((0, 1), repeat=5)}
+    wanted = sum(w * np.array(states) for states, w in weights.items()) / sum(weights.values())
+    assert np.allclose(line_quality.marginals(good[None], steps, np.ones((1, 5), bool))[0][0], wanted)
+
+
 def test_exact_copies_over_two_batches(spark, documents):
     index = exact_dedup.DigestIndex(spark, scratch_path(spark, "test-index"), buckets=4)
     first = {r.doc_id: r for r in exact_dedup.deduplicate(documents(["x", "y", "x"]), index).collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesta.llm.quality_rules import BYTE_CLASSES, CLASSES
-from vesta.llm.shared import bounded_sample
+from vesta.llm.shared import bounded_sample, written
 
 # Upper edges of the bins of each measure of a line.
 BINS = {
@@ -96,26 +96,43 @@ def padded(rows: list[np.ndarray], fill: int) -> tuple[np.ndarray, np.ndarray]:
     return out, np.arange(length) < np.array([[len(r)] for r in rows])
 
 
-def fit_lines(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
-              max_docs: int = 6000, rounds: int = 120, penalty: float = 2.0) -> LineModel:
-    """Fit the field to documents labelled 1 (good) or 0; every line takes its document's label.
+def labelled_chains(labelled: DataFrame, id_col: str, text_col: str, label_col: str, lines: int) -> DataFrame:
+    """The lines of every labelled text as chains of at most ``lines`` lines: id, number, label, features.
 
-    Fits on a hash sample of about ``max_docs`` documents at most, whose binned
-    lines are small enough for the driver.
+    Features look beyond the ends of a chain, so cutting a text loses only the step between two chains.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-                [line_bins(text.as_py())[0].tobytes() for text in batch.column(1)], pa.binary())], names=["label", "bins"])
+            for i in range(len(batch)):
+                numbers = features(line_bins(batch.column(2)[i].as_py())[0].astype(int)).astype(np.uint8)
+                chains = [numbers[start:start + lines].tobytes() for start in range(0, len(numbers), lines)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch.column(0)[i].as_py()] * len(chains), pa.string()), pa.array(range(len(chains)), pa.int64()),
+                     pa.array([batch.column(1)[i].as_py()] * len(chains), pa.int32()), pa.array(chains, pa.binary())],
+                    names=["id", "number", "label", "features"])
 
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    sample = (bounded_sample(usable, id_col, max_docs).select(F.col(label_col).cast("int"), text_col)
-              .mapInArrow(run, "label int, bins binary").where("length(bins) > 0").collect())
+    return usable.select(F.col(id_col).cast("string"), F.col(label_col).cast("int"), text_col).mapInArrow(
+        run, "id string, number long, label int, features binary")
+
+
+def fit_lines(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
+              max_docs: int = 6000, max_chains: int = 12_000, max_lines: int = 200, rounds: int = 120,
+              penalty: float = 2.0) -> LineModel:
+    """Fit the field to documents labelled 1 (good) or 0; every line takes its document's label.
+
+    Fits on hash samples: of about ``max_docs`` documents at most, and of about
+    ``max_chains`` chains of up to ``max_lines`` of their lines. So the driver's memory
+    has a bound, however long the documents are.
+    """
+    chains = written(labelled_chains(bounded_sample(labelled, id_col, max_docs), id_col, text_col, label_col, max_lines)
+                     .withColumn("place", F.when(F.col("id").isNotNull(), F.struct("id", "number"))), "labelled-chains")
+    sample = bounded_sample(chains, "place", max_chains).select("label", "features").collect()
     model = LineModel(np.zeros(N_WEIGHTS + 1), np.zeros((2, 2)))
     if not sample:
         return model
-    rows = sorted(((features(np.frombuffer(r["bins"], np.uint8).reshape(-1, len(BINS)).astype(int)), r["label"])
-                   for r in sample), key=lambda r: len(r[0]))
+    rows = sorted(((np.frombuffer(r["features"], np.uint8).reshape(-1, 3 * len(BINS)), r["label"]) for r in sample),
+                  key=lambda r: len(r[0]))
     chunks = [(*padded([r[0] for r in rows[i:i + 500]], N_WEIGHTS), np.array([r[1] for r in rows[i:i + 500]]))
               for i in range(0, len(rows), 500)]
     speed = [np.zeros(N_WEIGHTS + 1), np.zeros((2, 2))]  # running squares of the gradients, for step sizes
