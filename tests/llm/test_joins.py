@@ -122,3 +122,20 @@ def test_licence_notices(spark, documents):
         found.setdefault(r.doc_id, set()).add(r.family)
     assert found.pop(62) in ({"none"}, {"unknown"})
     assert found == {60: {"MIT"}, 61: {"Apache"}, 63: {"BSD"}, 64: {"MPL"}, 65: {"proprietary", "MIT"}}
+
+
+def test_notices_in_wordings_that_were_not_trained_on(spark, documents):
+    # Made up: background text with German "mit", and notices in free wordings.
+    rnd = random.Random(8)
+    plain = [" ".join(rnd.choice("the a of house tree road with and mit der für green to this is in".split()) for _ in range(80)) for _ in range(60)]
+    notices = {"SPDX-License-Identifier: MIT": "MIT", "This software is MIT licensed.": "MIT", "You get this tool under GPLv3.": "GPL",
+               "To the extent possible under law, the author offers this under CC0 1.0 Universal.": "CC0",
+               "The library part is covered by the GNU Lesser General Public License.": "LGPL"}
+    docs = documents([*plain, *notices, *(f"{plain[i]} {text} {plain[i + 9]}" for i, text in enumerate(notices))])
+    model = licences.fit_notices(docs)
+    found = {}
+    for r in licences.find_notices(docs, model).collect():
+        found.setdefault(r.doc_id, set()).add(r.family)
+    assert found == {60 + i: {family} for i, family in enumerate([*notices.values()] * 2)}
+    assert licences.find_notices(docs.limit(0), model).count() == 0
+    licences.fit_notices(docs.limit(0))
