@@ -41,6 +41,18 @@ def test_best_match_equals_scoring_all_pairs(made_up, monkeypatch, broadcast, sl
     assert searched < every
 
 
+def test_search_in_small_blocks_joins_no_pairs(made_up, monkeypatch):
+    index, queries = made_up
+    exact = retrieval.match_texts(index, queries, "query_id", "text")
+    scores = retrieval.cosine_scores(index, exact.qvec, "qtext")
+    best = {r.qtext: (r.faq_id, round(r.score, 9)) for r in retrieval.top_match(scores, "qtext").collect()}
+    monkeypatch.setattr(retrieval, "BLOCK_POSTINGS", 600)
+    monkeypatch.setattr(retrieval, "PART_QUERIES", 150)
+    monkeypatch.delattr(retrieval, "matching_postings")
+    found = retrieval.match_texts(index, queries, "query_id", "text").best.collect()
+    assert {r.qtext: (r.faq_id, round(r.score, 9)) for r in found} == best
+
+
 def test_near_best_match_loses_no_more_than_allowed(made_up):
     index, queries = made_up
     m = retrieval.match_texts(index, queries, "query_id", "text", max_loss=0.05)

@@ -7,19 +7,24 @@ usually below 1.
 Scale notes. Queries are scored once per distinct cleaned text, so a question
 asked by millions of users costs one scoring. The best match is exact but scores
 few pairs: what the common terms of a query can add to any score is bounded, so
-that only stored questions sharing its rarer terms are looked up. When the postings
-table is small enough it is broadcast and the search runs inside the partitions of
-the distinct texts with no further shuffle. Beyond that size the join shuffles on
-the term, and terms with very many postings are split into slices so no single
-task receives all pairs of a hot term.
+that only stored questions sharing its rarer terms are looked up. Each task compares
+some of the queries with a block of the stored questions and keeps the best, so no
+pairs are shuffled. Scoring all pairs joins on the term: a small postings table is
+broadcast; in a larger one, terms with very many postings are split into slices so
+no single task receives all pairs of a hot term.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from vesta.functions.text import clean_content, terms
 from vesta.operators.tfidf import fit_idf, term_counts, vectorize, weigh
@@ -29,8 +34,8 @@ from vesta.session import checkpoint_root
 SCORE_DECIMALS = 9
 # Scores this close may round to the same value.
 SCORE_MARGIN = 1e-8
-# Stored questions scored first for each query, and how many of its rarest terms they are found by.
-SEEDS, SEED_TERMS = 25, 2
+# Stored postings and queries that one task compares at most, about; and into how many parts many queries are cut at least.
+BLOCK_POSTINGS, PART_QUERIES, MIN_PARTS = 2_000_000, 100_000, 32
 
 
 @dataclass
@@ -45,6 +50,7 @@ class FaqIndex:
     max_broadcast_postings: int = 2_000_000
     slice_rows: int = 20_000
     _n_postings: int | None = field(default=None, repr=False)
+    _distinct: DataFrame | None = field(default=None, repr=False)
 
     def first_faq_id(self) -> Column:
         """The smallest training id: the answer when nothing scores above zero."""
@@ -55,6 +61,15 @@ class FaqIndex:
             self._n_postings = self.postings.count()
         return self._n_postings
 
+    def distinct_questions(self) -> DataFrame:
+        """``(faq_id, terms, weights)``: the stored vectors, of equal ones only that with the smallest id."""
+        if self._distinct is None:
+            # Sums differ in their last digits with the order of rows, so weights are compared without those.
+            same = F.struct("terms", F.transform("weights", lambda w: F.round(w, 12)))
+            self._distinct = (term_vectors(self.postings, "faq_id").groupBy(same)
+                              .agg(F.min(F.struct("faq_id", "terms", "weights")).alias("_v")).select("_v.*").checkpoint())
+        return self._distinct
+
     def question_vectors_once(self) -> DataFrame:
         """Training questions weighted by IDF once (for the symmetric score)."""
         return vectorize(self.train, "faq_id", "question_processed", self.question_idf, 1)
@@ -135,54 +150,102 @@ def top_match(scores: DataFrame, key: str) -> DataFrame:
                   .select(key, (-F.col("_b.neg_id")).alias("faq_id"), F.col("_b.s").alias("score")))
 
 
-def pair_scores(index: FaqIndex, qvec: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
-    """``(key, faq_id, score)`` for given pairs of a query and a stored question."""
-    vector = F.collect_list(F.struct("term", "weight"))
-    stored = index.postings.groupBy("faq_id").agg(vector.alias("_stored"))
-    if index.n_postings() <= index.max_broadcast_postings:
-        stored = F.broadcast(stored)
-    asked = qvec.groupBy(key).agg(F.map_from_entries(vector).alias("_asked"))
-    score = F.aggregate("_stored", F.lit(0.0), lambda total, t: total + t["weight"] * F.coalesce(F.col("_asked")[t["term"]], F.lit(0.0)))
-    return pairs.join(asked, key).join(stored, "faq_id").select(key, "faq_id", score.alias("score"))
+def term_vectors(weights: DataFrame, key: str) -> DataFrame:
+    """``(key, terms, weights)``: one row per vector, its terms as 64-bit hashes in ascending order."""
+    return (weights.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("term").alias("t"), F.col("weight").alias("w")))).alias("_v"))
+            .select(key, F.col("_v.t").alias("terms"), F.col("_v.w").alias("weights")))
+
+
+def flat_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, term and weight of every vector component."""
+    terms, weights = (rows[c].combine_chunks() for c in ("terms", "weights"))
+    sizes = pc.list_value_length(terms).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(sizes)), sizes), terms.flatten().to_numpy(), weights.flatten().to_numpy()
+
+
+def closest_in_block(asked: pa.Table, stored: pa.Table, max_loss: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``asked``, faq_id and score of the best of ``stored`` for each asked vector that shares a term with any.
+
+    Terms are looked up rarest first. Vectors have unit length, so the terms still to come add
+    at most their norm, and at most their weights times the highest stored ones. Once that is
+    below the best score so far, only questions already found can win, and of these only those
+    that can still reach it are followed up.
+    """
+    entry, terms, weights = flat_vectors(stored)
+    vocabulary, code = np.unique(terms, return_inverse=True)
+    by_term = np.argsort(code, kind="stable")
+    entry, weights, faq_ids = entry[by_term], weights[by_term], stored["faq_id"].to_numpy()
+    starts = np.append(0, np.cumsum(np.bincount(code, minlength=len(vocabulary))))
+    top = np.maximum.reduceat(weights, starts[:-1])
+
+    row, terms, asked_weights = flat_vectors(asked)
+    code = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+    known = vocabulary[code] == terms
+    row, code, asked_weights = row[known], code[known], asked_weights[known]
+    rarest_first = np.lexsort((code, np.diff(starts)[code], row))
+    row, code, asked_weights = row[rarest_first], code[rarest_first], asked_weights[rarest_first]
+    rows, first = np.unique(row, return_index=True)
+    found, scores, total, answered = np.empty(len(rows), "int64"), np.empty(len(rows)), np.zeros(len(faq_ids)), {}
+    for n, (start, end) in enumerate(zip(first, np.append(first[1:], len(row)))):
+        w, c = asked_weights[start:end], code[start:end]
+        vector = c.tobytes() + np.round(w, 12).tobytes()
+        if vector in answered:  # another spelling of the same question
+            found[n], scores[n] = answered[vector]
+            continue
+        reach = np.minimum(np.sqrt(np.cumsum((w * w)[::-1])), np.cumsum((w * top[c])[::-1]))[::-1]
+        best, seen, open_entries = 0.0, [], None
+        for weight, term, rest in zip(w, c, reach):
+            postings = slice(starts[term], starts[term + 1])
+            hits, gain = entry[postings], weight * weights[postings]
+            if open_entries is None and rest < best + max_loss - SCORE_MARGIN:
+                open_entries = np.unique(np.concatenate(seen))
+            if open_entries is None:
+                total[hits] += gain
+                seen.append(hits)
+                best = max(best, total[hits].max())
+                continue
+            reached = total[open_entries]
+            open_entries = open_entries[(reached + rest >= best + max_loss - SCORE_MARGIN) | (reached == best)]
+            place = np.minimum(np.searchsorted(hits, open_entries), len(hits) - 1)
+            total[open_entries] += np.where(hits[place] == open_entries, gain[place], 0.0)
+            best = total[open_entries].max()
+        if open_entries is None:
+            open_entries = np.concatenate(seen)
+        reached = np.round(total[open_entries], SCORE_DECIMALS)
+        winners = open_entries[reached == reached.max()]
+        winner = winners[np.argmin(faq_ids[winners])]
+        found[n], scores[n] = answered[vector] = faq_ids[winner], total[winner]
+        for hits in seen:
+            total[hits] = 0.0
+    return rows, found, scores
 
 
 def closest_questions(index: FaqIndex, qvec: DataFrame, key: str, max_loss: float = 0.0) -> DataFrame:
     """``(key, faq_id, score)``: the best stored question of every query vector, or one at most ``max_loss`` below it.
 
-    A few stored questions that share the query's two rarest terms are scored first; the
-    best of them sets a floor. Vectors have unit length, so a query's common terms alone
-    add at most their norm, and at most their weights times the highest stored ones.
-    Where that stays below the floor, their postings are never read: a better question
-    must share one of the rarer terms. What those leave open is bounded in the same way, and
-    only pairs that can still reach the floor are scored in full.
+    Stored questions are cut into blocks and queries into parts, and each task compares one
+    part with one block. Scores of single pairs so never leave a task: only vectors and the
+    best match of each query in each block are shuffled.
     """
-    common = index.postings.groupBy("term").agg(F.count(F.lit(1)).alias("_n"), F.max("weight").alias("_top"))
-    by_rarity = Window.partitionBy(key).orderBy("_n", "term")
-    onwards = by_rarity.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    ranked = (qvec.join(common, "term")
-              .select(key, "term", "weight", F.row_number().over(by_rarity).alias("_place"),
-                      F.sum(F.col("weight") * F.col("weight")).over(onwards).alias("_square"),
-                      F.sum(F.col("weight") * F.col("_top")).over(onwards).alias("_sum"))
-              .withColumn("_reach", F.least(F.sqrt("_square"), "_sum"))
-              .checkpoint())
-    best_first = Window.partitionBy(key).orderBy(F.desc("score"), "faq_id")
-    first = (cosine_scores(index, ranked.where(F.col("_place") <= SEED_TERMS), key)
-             .withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") <= SEEDS).select(key, "faq_id"))
-    seeds = pair_scores(index, ranked, first, key).checkpoint()
-    floors = seeds.groupBy(key).agg((F.max("score") + max_loss - SCORE_MARGIN).alias("_floor"))
-    left_out = F.col("_reach") < F.col("_floor")
-    whole = Window.partitionBy(key)
-    needed = (ranked.join(floors, key)
-              .withColumn("_rest", F.coalesce(F.max(F.when(left_out, F.col("_reach"))).over(whole), F.lit(0.0)))
-              .withColumn("_rest_square", F.coalesce(F.max(F.when(left_out, F.col("_square"))).over(whole), F.lit(0.0)))
-              .where(~left_out))
-    open_part = F.least("_rest", F.sqrt(F.col("_rest_square") * F.greatest(F.lit(0.0), 1 - F.col("_stored_square"))))
-    likely = (matching_postings(index, needed).groupBy(key, "faq_id")
-              .agg(F.sum(F.col("weight") * F.col("stored_weight")).alias("_part"),
-                   F.sum(F.col("stored_weight") * F.col("stored_weight")).alias("_stored_square"),
-                   *[F.first(c).alias(c) for c in ("_floor", "_rest", "_rest_square")])
-              .where(F.col("_part") + open_part >= F.col("_floor")).select(key, "faq_id"))
-    return top_match(pair_scores(index, ranked, likely, key).unionByName(seeds), key)
+    stored, asked = index.distinct_questions(), term_vectors(qvec, key).checkpoint()
+    n_asked = asked.count()
+    blocks = max(1, math.ceil(index.n_postings() / BLOCK_POSTINGS))
+    parts = max(1, min(MIN_PARTS, n_asked // 1000), math.ceil(n_asked / PART_QUERIES))
+    everywhere = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    spread = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    asked = asked.withColumn("_part", spread("terms", parts)).withColumn("_block", everywhere(blocks))
+    stored = stored.withColumn("_block", spread("faq_id", blocks)).withColumn("_part", everywhere(parts))
+
+    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(asked) or not len(stored):
+            return pa.table({key: asked[key][:0], "faq_id": pa.array([], "int64"), "score": pa.array([], "float64")})
+        rows, found, scores = closest_in_block(asked, stored, max_loss)
+        return pa.table({key: asked[key].take(pa.array(rows)), "faq_id": found, "score": scores})
+
+    # A fixed number of partitions: small ones stay apart, since little data can mean much work here.
+    grouped = [df.repartition(blocks * parts, "_part", "_block").groupBy("_part", "_block") for df in (asked, stored)]
+    schema = StructType([qvec.schema[key], StructField("faq_id", LongType()), StructField("score", DoubleType())])
+    return top_match(grouped[0].cogroup(grouped[1]).applyInArrow(search, schema), key).checkpoint()
 
 
 @dataclass
@@ -195,15 +258,20 @@ class Matches:
     best: DataFrame       # qtext, faq_id, score for texts with a positive score
 
 
+def query_vectors(index: FaqIndex, queries: DataFrame, key: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The cleaned text of each row (key, qtext), the distinct texts, and their vectors (qtext, term, weight)."""
+    cleaned = queries.select(key, clean_content(text_col).alias("qtext"))
+    texts = cleaned.select("qtext").distinct()
+    return cleaned, texts, vectorize(texts, "qtext", "qtext", index.question_idf, 1)
+
+
 def match_texts(index: FaqIndex, queries: DataFrame, key: str, text_col: str, max_loss: float = 0.0) -> Matches:
     """Best stored question for each row of ``queries``, or one scoring at most ``max_loss`` less.
 
     Every row gets a match: one sharing no term with any stored question
     (or cleaned to nothing) gets the smallest training id with score 0.
     """
-    cleaned = queries.select(key, clean_content(text_col).alias("qtext"))
-    texts = cleaned.select("qtext").distinct()
-    qvec = vectorize(texts, "qtext", "qtext", index.question_idf, 1)
+    cleaned, texts, qvec = query_vectors(index, queries, key, text_col)
     best = closest_questions(index, qvec, "qtext", max_loss)
     rows = (cleaned.join(best, "qtext", "left")
             .select(key, "qtext",
