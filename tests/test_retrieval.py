@@ -53,6 +53,12 @@ def test_search_in_small_blocks_joins_no_pairs(made_up, monkeypatch):
     assert {r.qtext: (r.faq_id, round(r.score, 9)) for r in found} == best
 
 
+def test_vectors_need_no_search(spark, data_root, monkeypatch):
+    monkeypatch.delattr(retrieval, "closest_questions")
+    vectors = faq.tfidf_vectors(spark, f"{data_root}/sf0.001").groupBy("query_id").agg(F.sum(F.col("weight") ** 2).alias("n"))
+    assert vectors.count() > 50 and vectors.where("abs(n - 1) > 1e-9").count() == 0
+
+
 def test_near_best_match_loses_no_more_than_allowed(made_up):
     index, queries = made_up
     m = retrieval.match_texts(index, queries, "query_id", "text", max_loss=0.05)
