@@ -186,6 +186,15 @@ def test_line_quality_on_unseen_documents(spark, documents):
     assert all(0 <= r.score <= 1 for r in odd) and {r.score for r in odd if r.doc_id < 3} == {0.0}
 
 
+def test_a_sample_is_taken_before_texts_are_joined_with_labels(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    labelled = docs.join(spark.range(400).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")), "doc_id")
+    sample = bounded_sample(labelled, "doc_id", 100)
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan[plan.index("Join"):] and "xxhash64" not in plan[:plan.index("Join")]
+    assert 50 < sample.count() < 150
+
+
 def test_one_very_long_labelled_document_fits(spark):
     # Made up: 300,000 lines in one document beside short ones.
     rows = [(0, "the cat sat on the mat.\n" * 300_000, 1)]
