@@ -68,6 +68,22 @@ def test_iterations_leave_the_links_in_place(spark):
     assert "SortMergeJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_links_are_packed_by_block(spark):
+    """Neither links nor pages cost rows of their own in an iteration."""
+    trans = g.build_transitions(spark.createDataFrame(_edges(), "src string, dst string"))
+    assert trans.table.count() == 1
+    trans.table.unpersist()
+
+
+def test_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(g, "BLOCK_NODES", 4)
+    edges = _edges()
+    res = g.personalized_pagerank(spark.createDataFrame(edges, "src string, dst string"), ["home", "x"], salt_edges=3)
+    got = {(r.source, r.node): r.rank for r in res.ranks.collect()}
+    expected = {(s, node): rank for s in ("home", "x") for node, rank in _brute(edges, s)[0].items()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-12 for k in got)
+
+
 def test_fixed_iterations(spark):
     edges = _edges()
     df = spark.createDataFrame(edges, "src string, dst string")

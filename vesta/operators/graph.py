@@ -4,26 +4,29 @@ Edges are directed and unweighted; repeated edges and self-loops count in the
 out-degree and in the sums. Rank that reaches a node without out-edges is lost,
 so totals can fall below 1.
 
-PageRank iterates as a driver loop of DataFrame joins and aggregates:
-
-* transitions ``(src, dst, p)`` are built once, with repeats merged into ``p``;
-  a hub whose out-links exceed ``salt_edges`` is split into several salted keys
-  so that no task joins all of its edges;
-* the transitions are hash-partitioned on ``(src, salt)`` and persisted, so each
-  iteration shuffles only the (sparse) rank vector, never the edges; partitions
-  lost with an executor are rebuilt from a checkpoint;
-* one aggregate per iteration yields the new ranks and, beside them, the ranks
-  one and two iterations back, from which the convergence figures follow;
-* each iteration's ranks are checkpointed to the session's checkpoint folder
-  (or persisted, when ``CHECKPOINT_EVERY`` is raised), which cuts the lineage
-  and lets a lost executor resume from the last iteration; the convergence
-  figures are then read from the materialised ranks.
+PageRank iterates as a driver loop over blocks of nodes:
+
+* nodes are dealt into blocks, and the ranks of a block under all sources are one
+  matrix in one row; a link costs no row of its own, and its page names stay out of
+  the iterations;
+* the links of a block are packed once into parts of about ``salt_edges``, so that no
+  task gets all links of a hub, and persisted where they are: each iteration
+  shuffles ranks, never links; partitions lost with an executor are rebuilt from a
+  checkpoint;
+* every part adds up what its links bring to each target, so that one value per
+  source and target is shuffled, and each block adds up its parts;
+* each iteration's ranks are checkpointed to the session's checkpoint folder, which
+  cuts the lineage and lets a lost executor resume from the last iteration; the
+  convergence figures are then read from the materialised ranks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +36,13 @@ DAMPING = 0.85
 TOLERANCE = 1e-6
 MAX_ITERATIONS = 100
 CONVERGENCE_LAG = 2
-# Distinct out-links per salted key; a hub with more is split into several keys.
-SALT_EDGES = 50_000
+# Distinct links in one part of a block's links, about.
+SALT_EDGES = 2_000_000
 # Sources ranked together in one loop; more are processed in further batches.
 SOURCE_BATCH = 64
-# Iterations between reliable checkpoints of the rank vector; steps in between are persisted.
-CHECKPOINT_EVERY = 1
+# Ranks (nodes times sources) and nodes in one block at most, about.
+BLOCK_RANKS, BLOCK_NODES = 4_000_000, 500_000
+LEAST_RANK = 5e-324
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
@@ -120,31 +124,45 @@ def rank_delta(a: DataFrame, b: DataFrame) -> DataFrame:
 
 @dataclass
 class Transitions:
-    table: DataFrame      # src, salt, dst, p, dst_salts (persisted, partitioned on src, salt)
-    salts: DataFrame      # node, n_salt for every node with out-links
-    nodes: DataFrame      # node for every graph node
+    table: DataFrame      # src (a block), salt, links, repeats, shares, targets (persisted, partitioned on src, salt)
+    salts: DataFrame      # node (a block), n_salt: the parts of its links, for every block with links
+    blocks: DataFrame     # block, names: its nodes, each at its place in the block's matrix
 
 
-def build_transitions(edges: DataFrame, salt_edges: int = SALT_EDGES,
-                      partitions: int | None = None) -> Transitions:
-    """Merged, salted transition probabilities, materialised once."""
+def build_transitions(edges: DataFrame, salt_edges: int = SALT_EDGES, partitions: int | None = None,
+                      block_nodes: int = BLOCK_NODES) -> Transitions:
+    """Merged transition probabilities between blocks of nodes, packed and materialised once."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     n_part = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nodes = graph_nodes(edges).checkpoint()
+    n_blocks = -(-nodes.count() // block_nodes) or 1
+    # Structs, since lists leave out nulls.
+    blocks = (nodes.groupBy(F.pmod(F.xxhash64("node"), F.lit(n_blocks)).cast("int").alias("block"))
+              .agg(F.collect_list(F.struct("node")).alias("names")).checkpoint())
+    places = blocks.select("block", F.posexplode("names").alias("place", "_n")).select("block", "place", "_n.node")
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
-    n_salt = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(salt_edges))).cast("int")
-    per_src = (pairs.groupBy("src").agg(F.sum("c").alias("outdeg"), n_salt.alias("n_salt"))
-               .checkpoint(eager=True))
-    salts = per_src.select(F.col("src").alias("node"), "n_salt")
-    table = (pairs.join(per_src, "src")
-             .join(salts.toDF("dst", "dst_salts"), "dst", "left")
-             .select("src", F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"), "dst",
-                     (F.col("c") / F.col("outdeg")).alias("p"),
-                     F.coalesce("dst_salts", F.lit(1)).alias("dst_salts"))
-             .checkpoint(eager=True)
-             .repartition(n_part, "src", "salt").persist())
+    sources = (edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg")).join(places, "node")
+               .select(F.col("node").alias("src"), "outdeg", F.col("block").alias("src_block"), F.col("place").alias("src_place")))
+    targets = places.select(F.col("node").alias("dst"), (F.shiftleft(F.col("block").cast("long"), 32) + F.col("place")).alias("target"))
+    links = (pairs.join(sources, "src").join(targets, "dst")
+             .select("src_block", "src_place", "target", "c", (F.col("c") / F.col("outdeg")).alias("share")).checkpoint())
+    salts = (links.groupBy(F.col("src_block").alias("node"))
+             .agg(F.ceil(F.count(F.lit(1)) / F.lit(salt_edges)).cast("int").alias("n_salt")).checkpoint())
+    table = (links.join(F.broadcast(salts), F.col("src_block") == F.col("node"))  # one row for each block
+             .withColumn("salt", F.pmod(F.xxhash64("target"), F.col("n_salt")).cast("int"))
+             .groupBy("src_block", "salt").applyInArrow(pack_links, "src int, salt int, links binary, repeats binary, shares binary, targets binary")
+             .checkpoint().repartition(n_part, "src", "salt").persist())
     table.count()  # only a filled cache tells the planner how it is partitioned
-    return Transitions(table=table, salts=salts, nodes=graph_nodes(edges))
+    return Transitions(table=table, salts=salts, blocks=blocks)
+
+
+def pack_links(links: pa.Table) -> pa.Table:
+    """One row for a part of a block's links: places of source and target, repeats and share of each, and all targets in order."""
+    targets, place = np.unique(links["target"].to_numpy(), return_inverse=True)
+    ends = np.stack([links["src_place"].to_numpy(), place]).astype("int32")
+    return pa.table({"src": links["src_block"][:1], "salt": links["salt"][:1], "links": [ends.tobytes()],
+                     "repeats": [links["c"].to_numpy().tobytes()], "shares": [links["share"].to_numpy().tobytes()], "targets": [targets.tobytes()]})
 
 
 @dataclass
@@ -152,7 +170,7 @@ class PageRankResult:
     ranks: DataFrame   # source, node, rank, iterations, converged: every source and graph node
     trace: DataFrame   # source, iteration, change_1, change_2, total_rank, l1_change
     reached: DataFrame  # source, node, rank: only where the rank is above 0
-    stops: DataFrame   # source, iterations, converged
+    stops: DataFrame   # source, iterations, converged, total_rank, n_reached (nodes), edge_steps (links followed, in all iterations)
 
 
 def personalized_pagerank(edges: DataFrame, sources: list[str], damping: float = DAMPING,
@@ -171,8 +189,9 @@ def personalized_pagerank(edges: DataFrame, sources: list[str], damping: float =
     A source outside the graph has rank 0 everywhere and stops at ``lag``.
     """
     spark = edges.sparkSession
-    trans = transitions or build_transitions(edges, salt_edges)
     distinct_sources = list(dict.fromkeys(sources))
+    together = max(1, min(source_batch, len(distinct_sources)))
+    trans = transitions or build_transitions(edges, salt_edges, block_nodes=min(BLOCK_NODES, max(1, BLOCK_RANKS // together)))
     results, traces, info = [], [], []
     for start in range(0, len(distinct_sources), source_batch):
         batch = distinct_sources[start:start + source_batch]
@@ -182,120 +201,139 @@ def personalized_pagerank(edges: DataFrame, sources: list[str], damping: float =
         info.extend(stop)
     if transitions is None:
         trans.table.unpersist()
-    info_df = spark.createDataFrame(info, "source string, iterations int, converged boolean")
+    info_df = spark.createDataFrame(
+        info, "source string, iterations int, converged boolean, total_rank double, n_reached long, edge_steps long")
     trace_df = spark.createDataFrame(
         traces, "source string, iteration int, change_1 double, change_2 double, total_rank double, "
                 "l1_change double")
     if results:
-        sparse = results[0]
+        dense = results[0]
         for r in results[1:]:
-            sparse = sparse.unionByName(r)
+            dense = dense.unionByName(r)
     else:
-        sparse = spark.createDataFrame([], "source string, node string, rank double")
-    # One row per source and graph node: the request's sources are few, so they
-    # are attached to every node as a literal array rather than by a join.
-    grid = trans.nodes.select("node", F.explode(F.array(*[F.lit(s) for s in distinct_sources])).alias("source"))
-    full = (grid.join(sparse, ["source", "node"], "left")
-            .join(F.broadcast(info_df), "source")
-            .select("source", "node", F.coalesce("rank", F.lit(0.0)).alias("rank"), "iterations", "converged"))
-    return PageRankResult(ranks=full, trace=trace_df, reached=sparse, stops=info_df)
+        dense = spark.createDataFrame([], "source string, node string, rank double")
+    full = dense.join(F.broadcast(info_df.select("source", "iterations", "converged")), "source").select("source", "node", "rank", "iterations", "converged")
+    return PageRankResult(ranks=full, trace=trace_df, reached=dense.where("rank != 0"), stops=info_df)
 
 
 def spread_ranks(state: DataFrame, trans: Transitions) -> DataFrame:
-    """Join the state with the out-links of its nodes; only the state is shuffled.
-
-    Salt -1 carries a node's own ranks forward, salts 0.. spread its rank over
-    its (salted) out-links.
-    """
-    return (state.select("source", "node", "n_salt", "r", "r1",
-                         F.explode(F.sequence(F.lit(-1), F.col("n_salt") - 1)).alias("_salt"))
-            .filter((F.col("_salt") == -1) | (F.col("r") != 0))
-            .join(trans.table, (F.col("node") == F.col("src")) & (F.col("_salt") == F.col("salt")), "left"))
+    """Join the ranks of each block with every part of its links; only the ranks are shuffled."""
+    return (state.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)))
+            .join(trans.table, (F.col("node") == F.col("src")) & (F.col("_salt") == F.col("salt"))))
+
+
+def _matrix(ranks: pa.Scalar, n_rows: int) -> np.ndarray:
+    return np.frombuffer(ranks.as_buffer(), "float64").reshape(n_rows, -1)
+
+
+def _brought(batches: Iterator[pa.RecordBatch], n_sources: int, active: list[int]) -> Iterator[pa.RecordBatch]:
+    """What the links of each part bring to their targets: a row for each block that gets anything."""
+    for batch in batches:
+        for ranks, links, repeats, shares, targets in zip(*(batch[c] for c in ("r", "links", "repeats", "shares", "targets"))):
+            ranks, shares = _matrix(ranks, n_sources), np.frombuffer(shares.as_buffer(), "float64")
+            repeats = np.frombuffer(repeats.as_buffer(), "int64")
+            source, place = np.frombuffer(links.as_buffer(), "int32").reshape(2, -1)
+            targets = np.frombuffer(targets.as_buffer(), "int64")
+            sums, followed = np.empty((len(active), len(targets))), []
+            for i, s in enumerate(active):
+                at_source = ranks[s][source]
+                # However small its share, a node that is reached keeps a rank above 0.
+                sums[i] = np.bincount(place, np.maximum(at_source * shares, np.minimum(at_source, LEAST_RANK)), len(targets))
+                followed.append(int(repeats[at_source > 0].sum()))
+            some = sums.any(axis=0)
+            sums, targets = sums[:, some], targets[some]
+            blocks, starts = np.unique(targets >> 32, return_index=True)
+            for block, start, end in zip(blocks, starts, [*starts[1:], len(targets)]):
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([block], "int32"), "places": [(targets[start:end] & 0xFFFFFFFF).astype("int32").tobytes()],
+                    "r": [sums[:, start:end].tobytes()], "r1": pa.array([None], "binary"),
+                    "followed": pa.array([followed if start == 0 else None], pa.list_(pa.int64()))})  # counted once
+
+
+def _next_ranks(rows: pa.Table, n_sources: int, active: list[int], seeds: list[tuple[int, int] | None], d: float) -> pa.Table:
+    """The ranks of a block after one more step, those before it, and how far they are apart for each source."""
+    own = rows["places"].is_null().to_numpy().argmax()
+    before, before_that = (_matrix(rows[c][own], n_sources)[active] for c in ("r", "r1"))
+    ranks, block = np.zeros(before.shape), rows["block"][0].as_py()
+    for places, brought in zip(rows["places"], rows["r"]):
+        if places.is_valid:
+            ranks[:, np.frombuffer(places.as_buffer(), "int32")] += _matrix(brought, len(active))
+    ranks *= d
+    for s, seed in enumerate(seeds):
+        if seed and seed[0] == block:
+            ranks[s, seed[1]] += 1.0 - d
+    followed = np.array([f for f in rows["followed"].to_pylist() if f], "int64").reshape(-1, len(active)).sum(axis=0)
+    change = np.abs(ranks - before)
+    stats = {"ch1": change.max(axis=1), "ch2": np.abs(ranks - before_that).max(axis=1), "total": ranks.sum(axis=1), "l1": change.sum(axis=1),
+             "reached": np.count_nonzero(ranks, axis=1), "followed": followed}
+    return pa.table({"block": rows["block"][:1], "r": [ranks.tobytes()], "r1": [before.tobytes()]} | {c: [v] for c, v in stats.items()})
+
+
+def _named(batches: Iterator[pa.RecordBatch], n_sources: int, stopped: dict[int, str]) -> Iterator[pa.RecordBatch]:
+    """The ranks of some sources, a row for each node."""
+    for batch in batches:
+        for names, ranks in zip(batch["names"], batch["r"]):
+            nodes, ranks = names.values.field("node"), _matrix(ranks, n_sources)
+            for s, source in stopped.items():
+                yield pa.RecordBatch.from_pydict({"source": pa.repeat(source, len(nodes)), "node": nodes, "rank": ranks[s]})
 
 
 def _iterate(spark, trans: Transitions, sources: list[str], d: float, tol, cap: int, lag: int, l1_bound):
     """Run the batch of sources until each stops; return their ranks, trace and stop rows.
 
-    The state holds, per (source, node), the current rank ``r`` and the rank one
-    iteration back ``r1``, so that each step reads only the step before it and
-    the plan grows by one join and one aggregate per iteration.
+    The state holds, per block, the current ranks ``r`` and those one iteration
+    back ``r1``, with a matrix row for each source that hadn't stopped before.
     """
-    sources_df = spark.createDataFrame([(s,) for s in sources], "source string")
-    seeds = (sources_df.select("source", F.col("source").alias("node"))
-             .join(trans.nodes, "node", "left_semi")
-             .join(trans.salts, "node", "left")
-             .select("source", "node", F.coalesce("n_salt", F.lit(1)).alias("n_salt")))
-    seeds = seeds.checkpoint(eager=True)
-    state = seeds.select("source", "node", "n_salt", F.lit(1.0).alias("r"), F.lit(0.0).alias("r1"))
-    active = list(sources)
-    done_ranks, trace_rows, stop_rows = [], [], []
-    previous = None
+    found = (trans.blocks.select("block", F.posexplode("names").alias("place", "_n"))
+             .where(F.col("_n.node").isin(sources)).select("_n.node", "block", "place").collect())  # one row for each source at most
+    seeds = {r["node"]: (r["block"], r["place"]) for r in found}
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, size in zip(batch["block"].to_pylist(), batch["size"].to_pylist()):
+                ranks = np.zeros((len(sources), size))
+                nothing = ranks.tobytes()
+                for s, source in enumerate(sources):
+                    if source in seeds and seeds[source][0] == block:
+                        ranks[s, seeds[source][1]] = 1.0
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], "int32"), "r": [ranks.tobytes()], "r1": [nothing]})
+
+    step = trans.blocks.select("block", F.size("names").alias("size")).mapInArrow(first, "block int, r binary, r1 binary").checkpoint()
+    rows, active = list(sources), list(sources)  # those with a matrix row, and those that go on
+    done_ranks, trace_rows, stop_rows, edge_steps = [], [], [], dict.fromkeys(sources, 0)
     for i in range(1, cap + 1):
-        spread = spread_ranks(state, trans)
-        own = F.col("_salt") == -1
-        moved = (spread.select(
-            "source",
-            F.when(own, F.col("node")).otherwise(F.col("dst")).alias("node"),
-            F.when(own, F.col("n_salt")).otherwise(F.col("dst_salts")).alias("n_salt"),
-            F.when(own, F.lit(0.0)).otherwise(F.lit(d) * F.col("r") * F.col("p")).alias("a"),
-            F.when(own, F.col("r")).otherwise(F.lit(0.0)).alias("b"),
-            F.when(own, F.col("r1")).otherwise(F.lit(0.0)).alias("c"))
-            .filter(F.col("node").isNotNull()))
-        restart = seeds.select("source", "node", "n_salt", F.lit(1.0 - d).alias("a"), F.lit(0.0).alias("b"),
-                               F.lit(0.0).alias("c"))
-        step = (moved.unionByName(restart)
-                .groupBy("source", "node", "n_salt")
-                .agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("c").alias("c")))
-        step = step.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else step.persist()
-        stats = {r["source"]: r for r in step.groupBy("source").agg(
-            F.max(F.abs(F.col("a") - F.col("b"))).alias("ch1"),
-            F.max(F.abs(F.col("a") - F.col("c"))).alias("ch2"),
-            F.sum("a").alias("total"),
-            F.sum(F.abs(F.col("a") - F.col("b"))).alias("l1")).collect()}
-        if previous is not None:
-            previous.unpersist()
-        previous = step
-        stopped = []
-        for s in active:
-            r = stats.get(s)
-            ch1, ch2, total, l1 = (r["ch1"], r["ch2"], r["total"], r["l1"]) if r else (0.0, 0.0, 0.0, 0.0)
+        n, kept, places = len(rows), [rows.index(s) for s in active], [seeds.get(s) for s in active]
+        state = step.select(F.col("block").alias("node"), "r").join(F.broadcast(trans.salts), "node")
+        brought = spread_ranks(state, trans).select("r", "links", "repeats", "shares", "targets").mapInArrow(
+            lambda batches: _brought(batches, n, kept), "block int, places binary, r binary, r1 binary, followed array<long>")
+        own = step.select("block", F.lit(None).cast("binary").alias("places"), "r", "r1",
+                          F.lit(None).cast("array<long>").alias("followed"))
+        step = own.unionByName(brought).groupBy("block").applyInArrow(
+            lambda table: _next_ranks(table, n, kept, places, d),
+            "block int, r binary, r1 binary, ch1 array<double>, ch2 array<double>, total array<double>, l1 array<double>, "
+            "reached array<long>, followed array<long>").checkpoint()
+        rows = list(active)
+        # A few figures for each block and source.
+        stats = step.drop("block", "r", "r1").collect()
+        figures = {c: np.array([r[c] for r in stats]).reshape(-1, len(rows)) for c in ("ch1", "ch2", "total", "l1", "reached", "followed")}
+        stopped = {}
+        for k, s in enumerate(rows):
+            ch1, ch2 = (float(figures[c][:, k].max(initial=0.0)) for c in ("ch1", "ch2"))
+            total, l1 = (float(figures[c][:, k].sum()) for c in ("total", "l1"))
+            edge_steps[s] += int(figures["followed"][:, k].sum())
             change_lag = ch1 if lag == 1 else ch2
-            trace_rows.append((s, i, float(ch1), float(ch2) if i >= 2 else None, float(total), float(l1)))
+            trace_rows.append((s, i, ch1, ch2 if i >= 2 else None, total, l1))
             if l1_bound is not None:
                 conv = d / (1 - d) * l1 < l1_bound
             else:
                 conv = tol is not None and i >= lag and change_lag < tol
             if conv or i == cap:
-                stopped.append(s)
-                stop_rows.append((s, i, bool(conv)))
+                stopped[k] = s
+                stop_rows.append((s, i, bool(conv), total, int(figures["reached"][:, k].sum()), edge_steps[s]))
         if stopped:
-            done = step.filter(F.col("source").isin(stopped) & (F.col("a") != 0))
-            done_ranks.append(done.select("source", "node", F.col("a").alias("rank")).checkpoint(eager=True))
-            active = [s for s in active if s not in stopped]
+            done_ranks.append(step.select("block", "r").join(trans.blocks, "block").select("names", "r").mapInArrow(
+                lambda batches: _named(batches, len(rows), stopped), "source string, node string, rank double"))
+            active = [s for s in active if s not in stopped.values()]
         if not active:
             break
-        # Rows with neither a current nor a previous rank carry no information.
-        state = step.filter((F.col("a") != 0) | (F.col("b") != 0)).select(
-            "source", "node", "n_salt", F.col("a").alias("r"), F.col("b").alias("r1"))
-        if stopped:
-            state = state.filter(F.col("source").isin(active))
-    if previous is not None:
-        previous.unpersist()
     return done_ranks, trace_rows, stop_rows
-
-
-def reach_depths(edges: DataFrame, sources: DataFrame, max_depth: int) -> DataFrame:
-    """``(source, node, depth)``: the fewest links from each source to every node within ``max_depth``.
-
-    All sources advance together, one link a round; a node is expanded once per source, when first reached.
-    """
-    links = edges.select("src", "dst").distinct().checkpoint()
-    found = frontier = (sources.select("source", F.col("source").alias("node"), F.lit(0).alias("depth"))
-                        .join(graph_nodes(edges), "node", "left_semi").select("source", "node", "depth").checkpoint())
-    for depth in range(1, max_depth + 1):
-        frontier = (frontier.join(links, F.col("node") == F.col("src")).select("source", F.col("dst").alias("node")).distinct()
-                    .join(found, ["source", "node"], "left_anti").withColumn("depth", F.lit(depth)).checkpoint())
-        if frontier.isEmpty():
-            break
-        found = found.unionByName(frontier)
-    return found
