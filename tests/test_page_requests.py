@@ -61,3 +61,15 @@ def test_costs_of_sources(spark, site):
             reached = reached | {b for a, b in edges if a in reached}
         assert (row.iterations, row.n_reached, row.edge_steps) == (stop, len(reached), steps), source
         assert abs(row.total_rank - sum(ranks.values())) < 1e-9 and row.converged
+
+
+def test_mass_and_top_pages(spark, site):
+    folder, edges = site
+    spark.createDataFrame([("p1",), ("gone",), ("p1",)], "source string").write.parquet(f"{folder}/ppr_sources.parquet")
+    ranks, stop = ranking(edges, "p1")
+    mass = {r.source: (round(r.total_rank, 9), r.iterations, r.converged) for r in graph.rank_mass(spark, folder).collect()}
+    assert mass == {"p1": (round(sum(ranks.values()), 9), stop, True), "gone": (0.0, 2, True)}
+    top = {s: [n for _, n in sorted(pairs)][:5] for s, pairs in {
+        "p1": [((-round(r, 9), n), n) for n, r in ranks.items()], "gone": [(n, n) for n in ranks]}.items()}
+    got = graph.top_ranked(spark, folder).collect()
+    assert {s: [r.node for r in sorted(got, key=lambda r: r.position) if r.source == s] for s in top} == top
