@@ -53,6 +53,21 @@ def test_search_in_small_blocks_joins_no_pairs(made_up, monkeypatch):
     assert {r.qtext: (r.faq_id, round(r.score, 9)) for r in found} == best
 
 
+def test_scores_of_all_pairs_stay_in_their_task(made_up):
+    index, queries = made_up
+    vectors = retrieval.match_texts(index, queries, "query_id", "text").qvec
+    scores = retrieval.cosine_scores(index, vectors, "qtext")
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(qtext" in plan
+    stored, expected = {}, {}
+    for r in index.postings.collect():
+        stored.setdefault(r.term, []).append((r.faq_id, r.weight))
+    for r in vectors.collect():
+        for faq_id, weight in stored[r.term]:
+            expected[r.qtext, faq_id] = expected.get((r.qtext, faq_id), 0) + r.weight * weight
+    assert {(r.qtext, r.faq_id): r.score for r in scores.collect()} == pytest.approx(expected)
+
+
 def test_vectors_need_no_search(spark, data_root, monkeypatch):
     monkeypatch.delattr(retrieval, "closest_questions")
     vectors = faq.tfidf_vectors(spark, f"{data_root}/sf0.001").groupBy("query_id").agg(F.sum(F.col("weight") ** 2).alias("n"))
